@@ -1,8 +1,255 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state,
-used by the tests to check the Spark jobs."""
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Each statement reads the tables daq_messages, raw_files and consumer_commits
+as views and decodes words independently of the Spark code (hex digits and
+unsigned shifts), so a decoding mistake on either side shows as a mismatch.
+Timestamps are compared in UTC.
+"""
 
 from __future__ import annotations
 
+# Detector records (each (partition, offset) once), their words and hits.
+DETECTOR_HITS_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", "key", "value",
+         hex("value") AS hx
+  FROM daq_messages WHERE topic = 'dtr.raw.v1'
+),
+valid AS (
+  SELECT * FROM records WHERE "value" IS NOT NULL AND octet_length("value") >= 1024
+),
+uwords AS (
+  SELECT v."partition", v."offset", v."timestamp", v."key", t.i::INTEGER AS word_idx,
+         ('0x' || substr(v.hx, 16 * t.i + 15, 2) || substr(v.hx, 16 * t.i + 13, 2)
+               || substr(v.hx, 16 * t.i + 11, 2) || substr(v.hx, 16 * t.i + 9, 2)
+               || substr(v.hx, 16 * t.i + 7, 2) || substr(v.hx, 16 * t.i + 5, 2)
+               || substr(v.hx, 16 * t.i + 3, 2) || substr(v.hx, 16 * t.i + 1, 2))::UBIGINT AS u
+  FROM valid v CROSS JOIN range(128) t(i)
+),
+words AS (
+  SELECT "partition", "offset", "timestamp", "key", word_idx, u,
+         CASE WHEN u >= 9223372036854775808 THEN -((18446744073709551615 - u)::BIGINT) - 1
+              ELSE u::BIGINT END AS word
+  FROM uwords
+),
+hits AS (
+  SELECT "partition", "offset", "timestamp", "key", word_idx, word,
+         ((u >> 62) & 3)::BIGINT AS HEAD,
+         ((u >> 58) & 15)::BIGINT AS FPGA,
+         (((u >> 49) & 511) + 1)::BIGINT AS TDC_CHANNEL,
+         ((u >> 17) & 4294967295)::BIGINT AS ORBIT_CNT,
+         ((u >> 5) & 4095)::BIGINT AS BX_COUNTER,
+         ((u & 31)::BIGINT - 1) AS TDC_MEANS,
+         time_bucket(INTERVAL '500 milliseconds', "timestamp") AS batch_start
+  FROM words
+),
+triggers AS (
+  SELECT * FROM hits WHERE TDC_CHANNEL = 139 AND ORBIT_CNT % 10000 = 0
+),
+occ AS (
+  SELECT FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT" FROM hits GROUP BY ALL
+),
+event_rows AS (
+  SELECT h.* FROM hits h JOIN triggers t ON h.ORBIT_CNT = t.ORBIT_CNT
+),
+batch_event_rows AS (
+  SELECT h.* FROM hits h JOIN triggers t ON h.ORBIT_CNT = t.ORBIT_CNT AND h.batch_start = t.batch_start
+),
+files AS (
+  SELECT path, length, content, hex(content) AS hx FROM raw_files
+),
+file_records AS (
+  SELECT path, i::BIGINT AS record_index, unhex(substr(hx, 2048 * i + 1, 2048)) AS "value",
+         substr(hx, 2048 * i + 1, 2048) AS rhx
+  FROM (SELECT path, hx, unnest(range(length // 1024)) AS i FROM files WHERE length % 1024 = 0)
+),
+file_uwords AS (
+  SELECT r.path, r.record_index, t.i::INTEGER AS word_idx,
+         ('0x' || substr(r.rhx, 16 * t.i + 15, 2) || substr(r.rhx, 16 * t.i + 13, 2)
+               || substr(r.rhx, 16 * t.i + 11, 2) || substr(r.rhx, 16 * t.i + 9, 2)
+               || substr(r.rhx, 16 * t.i + 7, 2) || substr(r.rhx, 16 * t.i + 5, 2)
+               || substr(r.rhx, 16 * t.i + 3, 2) || substr(r.rhx, 16 * t.i + 1, 2))::UBIGINT AS u
+  FROM file_records r CROSS JOIN range(128) t(i)
+),
+file_hits AS (
+  SELECT path, record_index, word_idx,
+         ((u >> 62) & 3)::BIGINT AS HEAD,
+         ((u >> 58) & 15)::BIGINT AS FPGA,
+         (((u >> 49) & 511) + 1)::BIGINT AS TDC_CHANNEL,
+         ((u >> 17) & 4294967295)::BIGINT AS ORBIT_CNT,
+         ((u >> 5) & 4095)::BIGINT AS BX_COUNTER,
+         ((u & 31)::BIGINT - 1) AS TDC_MEANS
+  FROM file_uwords
+),
+commits AS (
+  SELECT DISTINCT * FROM consumer_commits
+),
+newest_commits AS (
+  SELECT group_id, topic, "partition", committed_offset, commit_time, commits FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY commit_time DESC, committed_offset DESC) AS rn,
+           count(*) OVER (PARTITION BY group_id, topic, "partition")::BIGINT AS commits
+    FROM commits) WHERE rn = 1
+)
+"""
+
+HIT_COLS = '"partition", "offset", word_idx, HEAD, FPGA, TDC_CHANNEL, ORBIT_CNT, BX_COUNTER, TDC_MEANS'
+EVENT_ORDER = "FPGA, TDC_CHANNEL, ORBIT_CNT, BX_COUNTER, TDC_MEANS"
+
+# Final SELECT of each query, run after DETECTOR_HITS_SQL.
+QUERY_BODIES_SQL = {
+    "unpack_hits": f"SELECT {HIT_COLS} FROM hits",
+    "message_words": 'SELECT "partition", "offset", word_idx, word FROM words',
+    "bit_fields": "SELECT DISTINCT word, HEAD, FPGA, TDC_CHANNEL, ORBIT_CNT, BX_COUNTER, TDC_MEANS FROM hits",
+    "message_payload": 'SELECT "value" FROM records',
+    "binary_record_scan": 'SELECT path, record_index, "value" FROM file_records',
+    "record_count": """SELECT coalesce(sum(CASE WHEN length % 1024 = 0 THEN length // 1024 ELSE 0 END), 0)::BIGINT AS records,
+        count(*) FILTER (WHERE length % 1024 <> 0)::BIGINT AS rejected_files FROM raw_files""",
+    "payload_validation": """SELECT "partition", "offset", octet_length("value")::BIGINT AS length,
+        CASE WHEN "value" IS NULL THEN 'null' WHEN octet_length("value") < 1024 THEN 'short' ELSE 'long' END AS status
+        FROM records WHERE "value" IS NULL OR octet_length("value") <> 1024""",
+    "occupancy": "SELECT FPGA, TDC_CHANNEL, \"COUNT\" FROM occ",
+    "repeat_records": """SELECT it.i::BIGINT AS iteration, path, record_index, "value"
+        FROM file_records CROSS JOIN range(1, 4) it(i)""",
+    "binary_topic_sink": 'SELECT NULL::BLOB AS "key", "value" FROM file_records',
+    "message_dedup": """SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+        timestampType, "key", "value" FROM daq_messages""",
+    "duplicate_deliveries": """SELECT topic, "partition", "offset", count(*)::BIGINT AS deliveries
+        FROM daq_messages GROUP BY ALL HAVING count(*) > 1""",
+    "repeated_payloads": """SELECT first("partition" ORDER BY "partition", "offset") AS "partition",
+        first("offset" ORDER BY "partition", "offset") AS "offset", count(*)::BIGINT AS copies,
+        count(*) FILTER (WHERE "key" IS NULL)::BIGINT AS keyless
+        FROM records WHERE "value" IS NOT NULL GROUP BY "value" HAVING count(*) >= 2""",
+    "out_of_order_records": """SELECT "partition", "offset", "timestamp",
+        (epoch_ms(newest) - epoch_ms("timestamp"))::BIGINT AS lateness_ms FROM (
+          SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM records)
+        WHERE newest > "timestamp" """,
+    "latest_commits": "SELECT * FROM newest_commits",
+    "consumer_lag": """SELECT c.group_id, c."partition", c.committed_offset,
+        coalesce(e.log_end, 0)::BIGINT AS log_end, (coalesce(e.log_end, 0) - c.committed_offset)::BIGINT AS lag
+        FROM newest_commits c LEFT JOIN (
+          SELECT "partition", max("offset") + 1 AS log_end FROM daq_messages WHERE topic = 'dtr.raw.v1' GROUP BY ALL
+        ) e USING ("partition") WHERE c.topic = 'dtr.raw.v1'""",
+    "partition_load": """SELECT "partition", count(*)::BIGINT AS records,
+        coalesce(sum(octet_length("value")), 0)::BIGINT AS bytes, count(DISTINCT "key")::BIGINT AS links,
+        count(*) FILTER (WHERE "key" IS NULL)::BIGINT AS keyless,
+        count(*) / sum(count(*)) OVER () AS share FROM records GROUP BY ALL""",
+    "throughput_per_second": """SELECT date_trunc('second', "timestamp") AS second_start, count(*)::BIGINT AS records,
+        coalesce(sum(octet_length("value")), 0)::BIGINT AS bytes FROM records GROUP BY ALL""",
+    "raw_file_inventory": """SELECT path, (length // 1024)::BIGINT AS records, (length % 1024)::BIGINT AS partial_bytes,
+        CASE WHEN length = 0 THEN 'empty' WHEN length % 1024 > 0 THEN 'partial' ELSE 'ok' END AS status
+        FROM raw_files""",
+    "duplicate_raw_files": """SELECT path, original FROM (
+        SELECT path, min(path) OVER (PARTITION BY content) AS original FROM raw_files WHERE length > 0)
+        WHERE path <> original""",
+    "padding_words": """SELECT "partition", "offset", count(*)::BIGINT AS zero_words, min(word_idx)::INTEGER AS first_zero
+        FROM words WHERE word = 0 GROUP BY ALL""",
+    "event_hits_by_batch": f"SELECT batch_start, {HIT_COLS} FROM batch_event_rows",
+    "events_per_orbit": """SELECT t.ORBIT_CNT, t.trigger_hits, h.hits, h.boards, h.messages FROM
+        (SELECT ORBIT_CNT, count(*)::BIGINT AS trigger_hits FROM triggers GROUP BY ALL) t JOIN
+        (SELECT ORBIT_CNT, count(*)::BIGINT AS hits, count(DISTINCT FPGA)::BIGINT AS boards,
+                count(DISTINCT ("partition", "offset"))::BIGINT AS messages FROM hits GROUP BY ALL) h USING (ORBIT_CNT)""",
+    "late_event_hits": """SELECT "partition", "offset", word_idx, ORBIT_CNT, batch_start FROM hits h
+        WHERE ORBIT_CNT IN (SELECT ORBIT_CNT FROM triggers)
+          AND NOT EXISTS (SELECT 1 FROM triggers t WHERE t.ORBIT_CNT = h.ORBIT_CNT AND t.batch_start = h.batch_start)""",
+    "trigger_rate_by_minute": """SELECT m.minute_start, m.messages, coalesce(t.trigger_hits, 0)::BIGINT AS trigger_hits,
+        coalesce(t.triggered_orbits, 0)::BIGINT AS triggered_orbits FROM
+        (SELECT date_trunc('minute', "timestamp") AS minute_start, count(*)::BIGINT AS messages FROM valid GROUP BY ALL) m
+        LEFT JOIN (SELECT date_trunc('minute', "timestamp") AS minute_start, count(*) AS trigger_hits,
+                          count(DISTINCT ORBIT_CNT) AS triggered_orbits FROM triggers GROUP BY ALL) t USING (minute_start)""",
+    "event_size_distribution": """SELECT hits, count(*)::BIGINT AS orbits FROM (
+        SELECT ORBIT_CNT, count(*)::BIGINT AS hits FROM hits WHERE ORBIT_CNT IN (SELECT ORBIT_CNT FROM triggers)
+        GROUP BY ALL) GROUP BY ALL""",
+    "orbit_multiplicity": """SELECT n, count(*)::BIGINT AS orbits FROM (
+        SELECT ORBIT_CNT, count(*)::BIGINT AS n FROM hits GROUP BY ALL) GROUP BY ALL""",
+    "link_occupancy": """SELECT decode("key") AS link, FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT"
+        FROM hits GROUP BY ALL""",
+    "noisy_channels": """SELECT * FROM (
+        SELECT row_number() OVER (ORDER BY "COUNT" DESC, FPGA, TDC_CHANNEL)::INTEGER AS rank, FPGA, TDC_CHANNEL, "COUNT",
+               "COUNT" / sum("COUNT") OVER () AS share FROM occ) WHERE rank <= 20""",
+    "silent_channels": """SELECT f.i::BIGINT AS FPGA, (c.i + 1)::BIGINT AS TDC_CHANNEL
+        FROM range(16) f(i) CROSS JOIN range(512) c(i)
+        WHERE NOT EXISTS (SELECT 1 FROM occ o WHERE o.FPGA = f.i AND o.TDC_CHANNEL = c.i + 1)""",
+    "head_distribution": """SELECT HEAD, count(*)::BIGINT AS hits, count(DISTINCT ("partition", "offset"))::BIGINT AS messages
+        FROM hits GROUP BY ALL""",
+    "trigger_filter": f"SELECT {HIT_COLS} FROM triggers",
+    "trigger_orbits": "SELECT ORBIT_CNT FROM triggers",
+    "event_hits": f"SELECT {HIT_COLS} FROM event_rows",
+    "event_hits_dedup": f"SELECT {HIT_COLS} FROM hits WHERE ORBIT_CNT IN (SELECT ORBIT_CNT FROM triggers)",
+    "occupancy_document": """SELECT coalesce(list(FPGA ORDER BY FPGA, TDC_CHANNEL), []) AS FPGA,
+        coalesce(list(TDC_CHANNEL ORDER BY FPGA, TDC_CHANNEL), []) AS TDC_CHANNEL,
+        coalesce(list("COUNT" ORDER BY FPGA, TDC_CHANNEL), []) AS "COUNT" FROM occ""",
+    "event_document": f"""SELECT coalesce(list(FPGA ORDER BY {EVENT_ORDER}), []) AS FPGA,
+        coalesce(list(TDC_CHANNEL ORDER BY {EVENT_ORDER}), []) AS TDC_CHANNEL,
+        coalesce(list(ORBIT_CNT ORDER BY {EVENT_ORDER}), []) AS ORBIT_CNT,
+        coalesce(list(BX_COUNTER ORDER BY {EVENT_ORDER}), []) AS BX_COUNTER,
+        coalesce(list(TDC_MEANS ORDER BY {EVENT_ORDER}), []) AS TDC_MEANS FROM event_rows""",
+    "json_messages": """SELECT to_json(struct_pack(FPGA := FPGA, TDC_CHANNEL := TDC_CHANNEL, "COUNT" := "COUNT"))::VARCHAR
+        AS "value" FROM occ""",
+    "json_topic_sink": """SELECT NULL::VARCHAR AS "key", to_json(struct_pack(FPGA := FPGA, TDC_CHANNEL := TDC_CHANNEL,
+        ORBIT_CNT := ORBIT_CNT, BX_COUNTER := BX_COUNTER, TDC_MEANS := TDC_MEANS))::VARCHAR AS "value"
+        FROM hits WHERE ORBIT_CNT IN (SELECT ORBIT_CNT FROM triggers)""",
+    "occupancy_by_batch": """SELECT batch_start, FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT" FROM hits GROUP BY ALL""",
+    "resume_after_stop": """SELECT r."partition", r."offset", r."timestamp", r."key", r."value" FROM records r
+        LEFT JOIN (SELECT "partition", committed_offset FROM newest_commits
+                   WHERE group_id = 'dt-monitor' AND topic = 'dtr.raw.v1') c USING ("partition")
+        WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset""",
+    "empty_batch_gate": """SELECT g.batch_start, coalesce(b.emits, false) AS emits FROM (
+          SELECT unnest(range(min(s), max(s) + INTERVAL '500 milliseconds', INTERVAL '500 milliseconds')) AS batch_start
+          FROM (SELECT time_bucket(INTERVAL '500 milliseconds', "timestamp") AS s FROM records)) g
+        LEFT JOIN (SELECT time_bucket(INTERVAL '500 milliseconds', "timestamp") AS batch_start,
+                          bool_or("value" IS NOT NULL AND octet_length("value") >= 1024) AS emits
+                   FROM records GROUP BY ALL) b USING (batch_start)""",
+    "trigger_gate": """SELECT batch_start, bool_or(TDC_CHANNEL = 139 AND ORBIT_CNT % 10000 = 0) AS has_trigger
+        FROM hits GROUP BY ALL""",
+    "link_sessions": """SELECT link, min("timestamp") AS session_start, max("timestamp") AS session_end,
+        count(*)::BIGINT AS records FROM (
+          SELECT *, sum(CASE WHEN prev IS NULL OR "timestamp" - prev >= INTERVAL '30 seconds' THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY link ORDER BY "timestamp", "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+          FROM (SELECT decode("key") AS link, "timestamp", "partition", "offset",
+                       lag("timestamp") OVER (PARTITION BY decode("key") ORDER BY "timestamp", "partition", "offset") AS prev
+                FROM records WHERE "key" IS NOT NULL))
+        GROUP BY link, session""",
+    "orbit_span_per_message": """SELECT "partition", "offset", min(ORBIT_CNT) FILTER (WHERE word <> 0) AS min_orbit,
+        max(ORBIT_CNT) FILTER (WHERE word <> 0) AS max_orbit,
+        count(DISTINCT ORBIT_CNT) FILTER (WHERE word <> 0)::BIGINT AS orbits FROM hits GROUP BY ALL""",
+    "link_orbit_regressions": """SELECT link, "partition", "offset", prev_max_orbit, min_orbit,
+        prev_max_orbit - min_orbit AS regression FROM (
+          SELECT *, lag(max_orbit) OVER (PARTITION BY link ORDER BY "timestamp", "partition", "offset") AS prev_max_orbit
+          FROM (SELECT decode(any_value("key")) AS link, any_value("timestamp") AS "timestamp", "partition", "offset",
+                       min(ORBIT_CNT) FILTER (WHERE word <> 0) AS min_orbit,
+                       max(ORBIT_CNT) FILTER (WHERE word <> 0) AS max_orbit
+                FROM hits GROUP BY "partition", "offset")
+          WHERE link IS NOT NULL AND min_orbit IS NOT NULL)
+        WHERE min_orbit < prev_max_orbit""",
+    "bx_histogram": "SELECT FPGA, BX_COUNTER, count(*)::BIGINT AS hits FROM hits GROUP BY ALL",
+    "raw_file_hits": "SELECT * FROM file_hits",
+    "raw_file_occupancy": 'SELECT FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT" FROM file_hits GROUP BY ALL',
+    "event_documents_per_orbit": """SELECT ORBIT_CNT,
+        list(FPGA ORDER BY FPGA, TDC_CHANNEL, BX_COUNTER, TDC_MEANS) AS FPGA,
+        list(TDC_CHANNEL ORDER BY FPGA, TDC_CHANNEL, BX_COUNTER, TDC_MEANS) AS TDC_CHANNEL,
+        list(BX_COUNTER ORDER BY FPGA, TDC_CHANNEL, BX_COUNTER, TDC_MEANS) AS BX_COUNTER,
+        list(TDC_MEANS ORDER BY FPGA, TDC_CHANNEL, BX_COUNTER, TDC_MEANS) AS TDC_MEANS
+        FROM event_rows GROUP BY ORBIT_CNT""",
+    "approx_heavy_channels": """SELECT FPGA, TDC_CHANNEL, "COUNT"::DOUBLE AS count_est FROM occ
+        WHERE "COUNT" >= 0.01 * (SELECT sum("COUNT") FROM occ)""",
+    "offset_gaps": """SELECT topic, "partition", gap_start, gap_end, gap_end - gap_start + 1 AS missing FROM (
+          SELECT topic, "partition", coalesce(lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") + 1, 0)
+                 AS gap_start, "offset" - 1 AS gap_end
+          FROM (SELECT DISTINCT topic, "partition", "offset" FROM daq_messages))
+        WHERE gap_end >= gap_start""",
+    "commit_rewinds": """SELECT group_id, topic, "partition", commit_time, committed_offset, previous_high,
+        previous_high - committed_offset AS rewind FROM (
+          SELECT c.*, (SELECT max(e.committed_offset) FROM commits e
+                       WHERE e.group_id = c.group_id AND e.topic = c.topic AND e."partition" = c."partition"
+                         AND e.commit_time < c.commit_time) AS previous_high
+          FROM (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM commits) c)
+        WHERE committed_offset < previous_high""",
+}
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Complete DuckDB statements, keyed by query name."""
+    return {name: DETECTOR_HITS_SQL + body for name, body in QUERY_BODIES_SQL.items()}
