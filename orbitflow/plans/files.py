@@ -55,3 +55,49 @@ def raw_file_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_file_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occ_ops.occupancy(raw_file_hits(spark, tables_dir))
+
+
+def raw_file_replay(
+    spark: SparkSession, tables_dir: str, iterations: int = 2, delay_ms: int = 0, path: str | None = None
+) -> DataFrame:
+    """The replay job: counts the records, quarantines files with a partial
+    record, then sends every record to the topic once per pass, one pass
+    after the other. Offline the topic is a folder; the sent messages are
+    read back with their pass, path and record index."""
+    from orbitflow.sources.run_files import file_records as cut
+
+    out = path or new_work_dir(spark, "raw-file-replay")
+    files_df = run_files(spark, tables_dir)
+    partial_files(files_df).write.mode("overwrite").parquet(f"{out}/quarantine")
+    records = cut(files_df).checkpoint()
+    # The number of records is reported before anything is sent.
+    spark.createDataFrame([(records.count(),)], "records long").write.mode("overwrite").parquet(f"{out}/report")
+    for p in range(1, iterations + 1):
+        sent = records.select(
+            F.lit(None).cast("binary").alias("key"), "value", F.lit(p).cast("long").alias("pass"), "path", "record_index"
+        )
+        if delay_ms > 0:
+            sent = _paced(sent, delay_ms)
+        sent.write.mode("overwrite").parquet(f"{out}/topic/pass-{p:06d}")
+    schema = "key binary, value binary, pass long, path string, record_index long"
+    if iterations <= 0:
+        return spark.createDataFrame([], "pass long, path string, record_index long, value binary")
+    return (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .parquet(f"{out}/topic")
+        .select("pass", "path", "record_index", "value")
+    )
+
+
+def _paced(df: DataFrame, delay_ms: int) -> DataFrame:
+    """Waits ``delay_ms`` after each row in every task, like a paced sender."""
+    import time
+
+    def pace(batches):
+        for pdf in batches:
+            for i in range(len(pdf)):
+                time.sleep(delay_ms / 1000.0)
+                yield pdf.iloc[i : i + 1]
+
+    return df.mapInPandas(pace, df.schema)

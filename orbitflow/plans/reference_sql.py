@@ -250,6 +250,50 @@ QUERY_BODIES_SQL = {
 }
 
 
+def _doc(fields: str, order: str) -> str:
+    parts = ", ".join(f'"{f}" := list("{f}" ORDER BY {order})' for f in fields.split(", "))
+    return f"to_json(struct_pack({parts}))::VARCHAR"
+
+
+OCC_DOC = _doc("FPGA, TDC_CHANNEL, COUNT", "FPGA, TDC_CHANNEL")
+EVENT_DOC = _doc("FPGA, TDC_CHANNEL, ORBIT_CNT, BX_COUNTER, TDC_MEANS", EVENT_ORDER)
+
+# Streaming jobs: what they publish over the whole bounded stream.
+STREAM_BODIES_SQL = {
+    "stream_occupancy": f"""SELECT batch_start, {OCC_DOC} AS "value" FROM (
+        SELECT batch_start, FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT" FROM hits GROUP BY ALL) GROUP BY batch_start""",
+    "stream_events": f"""SELECT batch_start, {EVENT_DOC} AS "value" FROM batch_event_rows GROUP BY batch_start""",
+    "stream_events_dedup": f"""SELECT batch_start, {EVENT_DOC} AS "value" FROM hits h
+        WHERE (batch_start, ORBIT_CNT) IN (SELECT (batch_start, ORBIT_CNT) FROM triggers) GROUP BY batch_start""",
+    "detector_stream_monitor": f"""SELECT batch_start, 'occupancy' AS doc, {OCC_DOC} AS "value" FROM (
+          SELECT batch_start, FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT" FROM hits GROUP BY ALL) GROUP BY batch_start
+        UNION ALL
+        SELECT batch_start, 'event' AS doc, {EVENT_DOC} AS "value" FROM batch_event_rows GROUP BY batch_start""",
+    "stream_micro_batches": """SELECT time_bucket(INTERVAL '500 milliseconds', "timestamp") AS batch_start,
+        count(*) FILTER (WHERE "value" IS NOT NULL AND octet_length("value") >= 1024)::BIGINT AS messages,
+        count(*) FILTER (WHERE "value" IS NULL OR octet_length("value") < 1024)::BIGINT AS invalid,
+        (128 * count(*) FILTER (WHERE "value" IS NOT NULL AND octet_length("value") >= 1024))::BIGINT AS hits
+        FROM records GROUP BY ALL HAVING messages > 0""",
+    "topic_source": 'SELECT "partition", "offset", "timestamp", "value" FROM records',
+    "windowed_occupancy": """SELECT date_trunc('minute', "timestamp") AS window_start, FPGA, TDC_CHANNEL,
+        count(*)::BIGINT AS "COUNT" FROM hits GROUP BY ALL""",
+    "cumulative_occupancy_stream": 'SELECT FPGA, TDC_CHANNEL, "COUNT" FROM occ',
+    "sliding_trigger_rate": """SELECT window_start, count(*)::BIGINT AS trigger_hits,
+        count(DISTINCT ORBIT_CNT)::BIGINT AS triggered_orbits FROM (
+          SELECT ORBIT_CNT, to_timestamp((floor(epoch_ms("timestamp") / 10000) * 10 - 10 * k.i)::DOUBLE) AS window_start
+          FROM triggers CROSS JOIN range(6) k(i)) GROUP BY ALL""",
+    "stream_event_building": """SELECT h.ORBIT_CNT, t.trigger_time, count(*)::BIGINT AS hits,
+        count(*) FILTER (WHERE h."timestamp" > t.trigger_time)::BIGINT AS late_hits
+        FROM hits h JOIN (SELECT ORBIT_CNT, min("timestamp") AS trigger_time FROM triggers GROUP BY ALL) t USING (ORBIT_CNT)
+        WHERE abs(epoch_us(h."timestamp") - epoch_us(t.trigger_time)) <= 10000000 GROUP BY ALL""",
+    "stream_replay": """SELECT b.i::BIGINT AS batch_id, least(1000, n.total - 1000 * b.i)::BIGINT AS "rows"
+        FROM (SELECT 2 * count(*) AS total FROM file_records) n
+        CROSS JOIN range((SELECT (2 * count(*) + 999) // 1000 FROM file_records)) b(i)""",
+    "raw_file_replay": """SELECT p.i::BIGINT AS pass, path, record_index, "value" FROM file_records CROSS JOIN range(1, 3) p(i)""",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Complete DuckDB statements, keyed by query name."""
-    return {name: DETECTOR_HITS_SQL + body for name, body in QUERY_BODIES_SQL.items()}
+    bodies = {**QUERY_BODIES_SQL, **STREAM_BODIES_SQL}
+    return {name: DETECTOR_HITS_SQL + body for name, body in bodies.items()}

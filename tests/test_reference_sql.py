@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from orbitflow.plans import batches, detector, files, topic
+from orbitflow.plans import batches, detector, files, streams, topic
 from orbitflow.plans.reference_sql import reference_sql
 from tests.conftest import duck, duck_rows, spark_rows, tables_dir
 
@@ -64,8 +64,25 @@ JOBS = {
     "approx_heavy_channels": detector.approx_heavy_channels,
     "offset_gaps": topic.offset_gaps,
     "commit_rewinds": topic.commit_rewinds,
+    "raw_file_replay": files.raw_file_replay,
 }
 
+# Streaming jobs run to the end of the stored table, then compare.
+STREAM_JOBS = {
+    "detector_stream_monitor": streams.detector_stream_monitor,
+    "stream_occupancy": streams.stream_occupancy,
+    "stream_events": streams.stream_events,
+    "stream_events_dedup": streams.stream_events_dedup,
+    "stream_micro_batches": streams.stream_micro_batches,
+    "topic_source": streams.topic_source,
+    "windowed_occupancy": streams.windowed_occupancy,
+    "cumulative_occupancy_stream": streams.cumulative_occupancy_stream,
+    "sliding_trigger_rate": streams.sliding_trigger_rate,
+    "stream_event_building": streams.stream_event_building,
+    "stream_replay": streams.stream_replay,
+}
+JOBS.update(STREAM_JOBS)
+
 SQL = reference_sql()
 
 
