@@ -66,6 +66,8 @@ def occupancy_anomaly_batches(hits: DataFrame, threshold: float = 5.0) -> DataFr
     scored = per_batch.select(
         "batch_start", "hits", ((F.col("_s") / F.col("hits") - F.col("hits")) / F.col("hits")).alias("score")
     )
+    # Written once to the checkpoint folder: the scores feed two thresholds and the result.
+    scored = scored.checkpoint()
     median = scored.agg(F.percentile_approx("score", 0.5, 10_000)).first()[0]
     if median is None:
         return scored.withColumn("flagged", F.lit(False))

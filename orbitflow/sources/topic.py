@@ -38,17 +38,19 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unique_records(landed: DataFrame) -> DataFrame:
-    """Each landed record once: repeated deliveries share (topic, partition, offset)."""
-    return landed.dropDuplicates(list(RECORD_KEY))
+    """Each landed record once.
+
+    Repeated deliveries of a record (topic, partition, offset) are identical
+    rows, so whole-row ``distinct`` removes them with a hash aggregation
+    that combines copies inside each task before the shuffle; removing them
+    by key alone would need a sort-based aggregation over the payloads.
+    """
+    return landed.select(*[f.name for f in LANDED_SCHEMA.fields]).distinct()
 
 
 def topic_records(landed: DataFrame, topic: str = DETECTOR_TOPIC) -> DataFrame:
     """Records of one topic (exact name), each once, with their envelope."""
-    return (
-        landed.where(F.col("topic") == F.lit(topic))
-        .select(*ENVELOPE)
-        .dropDuplicates(["partition", "offset"])
-    )
+    return landed.where(F.col("topic") == F.lit(topic)).select(*ENVELOPE).distinct()
 
 
 def read_topic_stream(
