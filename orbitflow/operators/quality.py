@@ -46,25 +46,23 @@ def noisy_channel_mask(occ: DataFrame, factor: float = 5.0) -> DataFrame:
 def occupancy_anomaly_batches(hits: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score each batch's occupancy against the usual pattern and flag outliers.
 
-    The usual pattern is each pair's share of all hits. A batch with n hits
-    is scored with Pearson's chi-square of its pair counts against n times
-    those shares, divided by n so batches of different sizes compare:
-    score = (sum over its pairs of count^2 / expected - n) / n. A batch is
-    flagged when its score lies more than ``threshold`` robust deviations
-    (1.4826 x median absolute deviation) above the median score.
+    The usual pattern is each pair's share of all hits. A batch's score is
+    the mean of -ln(share) over its hits (its cross-entropy against the
+    pattern): close to the pattern's entropy for an ordinary batch, lower
+    when hits pile onto busy channels, higher when they fall on rarely hit
+    ones. A batch is flagged when its score lies more than ``threshold``
+    robust deviations (1.4826 x median absolute deviation) from the median
+    score, on either side.
     """
     per_pair = occupancy(hits, ("batch_start",))
     # The pattern has one row per readout pair, at most 16 x 512.
     pattern = occupancy(hits).select(
-        "FPGA", "TDC_CHANNEL", (F.col("COUNT") / F.sum("COUNT").over(Window.partitionBy())).alias("_share")
+        "FPGA", "TDC_CHANNEL", (-F.log(F.col("COUNT") / F.sum("COUNT").over(Window.partitionBy()))).alias("_surprise")
     )
     joined = per_pair.join(F.broadcast(pattern), ["FPGA", "TDC_CHANNEL"], "inner")
-    per_batch = joined.groupBy("batch_start").agg(
+    scored = joined.groupBy("batch_start").agg(
         F.sum("COUNT").alias("hits"),
-        F.sum(F.col("COUNT") * F.col("COUNT") / F.col("_share")).alias("_s"),
-    )
-    scored = per_batch.select(
-        "batch_start", "hits", ((F.col("_s") / F.col("hits") - F.col("hits")) / F.col("hits")).alias("score")
+        (F.sum(F.col("COUNT") * F.col("_surprise")) / F.sum("COUNT")).alias("score"),
     )
     # Written once to the checkpoint folder: the scores feed two thresholds and the result.
     scored = scored.checkpoint()
@@ -72,5 +70,5 @@ def occupancy_anomaly_batches(hits: DataFrame, threshold: float = 5.0) -> DataFr
     if median is None:
         return scored.withColumn("flagged", F.lit(False))
     mad = scored.agg(F.percentile_approx(F.abs(F.col("score") - F.lit(median)), 0.5, 10_000)).first()[0]
-    limit = median + threshold * 1.4826 * mad
-    return scored.withColumn("flagged", F.col("score") > F.lit(limit))
+    limit = threshold * 1.4826 * mad
+    return scored.withColumn("flagged", F.abs(F.col("score") - F.lit(median)) > F.lit(limit))
