@@ -36,7 +36,7 @@ def occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per readout link, board and channel; null links form one group."""
-    records = detector_records(spark, tables_dir).withColumn("link", link_column())
+    records = detector_records(spark, tables_dir, ("key", "value")).withColumn("link", link_column())
     from orbitflow.operators.decode import unpack_hits as decode
 
     return occ_ops.occupancy(decode(records, keep=("link",)), ("link",))
@@ -145,7 +145,7 @@ def approx_heavy_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_occupancy(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     from orbitflow.operators.decode import unpack_hits as decode
 
-    return approx.sampled_occupancy(detector_records(spark, tables_dir), decode, fraction, seed)
+    return approx.sampled_occupancy(detector_records(spark, tables_dir, ("value",)), decode, fraction, seed)
 
 
 def noisy_channel_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def trigger_rate_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages, trigger hits and distinct triggered orbits per minute."""
     from orbitflow.operators.decode import is_valid, unpack_hits as decode
 
-    records = detector_records(spark, tables_dir).withColumn("minute_start", F.date_trunc("minute", "timestamp"))
+    records = detector_records(spark, tables_dir, ("timestamp", "value")).withColumn("minute_start", F.date_trunc("minute", "timestamp"))
     per_minute = records.groupBy("minute_start").agg(F.count_if(is_valid("value")).alias("messages"))
     triggers = trigger.trigger_hits(decode(records, keep=("minute_start",)))
     per_minute_triggers = triggers.groupBy("minute_start").agg(

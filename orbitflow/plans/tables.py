@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from orbitflow.functions.layout import DETECTOR_TOPIC
 from orbitflow.operators.decode import message_words, unpack_hits
 from orbitflow.sources.run_files import read_run_file_table
-from orbitflow.sources.topic import read_landed, topic_records
+from orbitflow.sources.topic import ENVELOPE, read_landed, topic_records
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -43,25 +43,28 @@ def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(table_path(tables_dir, "consumer_commits"))
 
 
-def detector_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the detector topic, each (partition, offset) once."""
-    return topic_records(landed(spark, tables_dir), DETECTOR_TOPIC)
+def detector_records(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = ENVELOPE
+) -> DataFrame:
+    """Records of the detector topic, each (partition, offset) once, with
+    ``columns`` of their envelope."""
+    return topic_records(landed(spark, tables_dir), DETECTOR_TOPIC, columns)
 
 
 def detector_words(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    return message_words(detector_records(spark, tables_dir), keep=keep)
+    return message_words(detector_records(spark, tables_dir, (*keep, "value")), keep=keep)
 
 
 def detector_hits(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Hits of every valid detector message; ``keep`` picks envelope columns."""
-    return unpack_hits(detector_records(spark, tables_dir), keep=keep)
+    return unpack_hits(detector_records(spark, tables_dir, (*keep, "value")), keep=keep)
 
 
 def batched_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits with the 500 ms batch of their message in ``batch_start``."""
     from orbitflow.operators.batches import batch_start
 
-    records = detector_records(spark, tables_dir).withColumn("batch_start", batch_start())
+    records = detector_records(spark, tables_dir, ("timestamp", "value")).withColumn("batch_start", batch_start())
     return unpack_hits(records, keep=("batch_start", "partition", "offset"))
 
 

@@ -13,12 +13,12 @@ from orbitflow.sources.topic import unique_records
 
 def message_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payload of each detector record, envelope dropped."""
-    return detector_records(spark, tables_dir).select("value")
+    return detector_records(spark, tables_dir, ("value",)).select("value")
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detector records with partition, offset, timestamp and payload, each once."""
-    return detector_records(spark, tables_dir).select("partition", "offset", "timestamp", "value")
+    return detector_records(spark, tables_dir, ("timestamp", "value")).select("partition", "offset", "timestamp", "value")
 
 
 def payload_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -49,23 +49,23 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.out_of_order_records(detector_records(spark, tables_dir))
+    return landing.out_of_order_records(detector_records(spark, tables_dir, ("timestamp",)))
 
 
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.repeated_payloads(detector_records(spark, tables_dir))
+    return landing.repeated_payloads(detector_records(spark, tables_dir, ("key", "value")))
 
 
 def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.partition_load(detector_records(spark, tables_dir))
+    return landing.partition_load(detector_records(spark, tables_dir, ("key", "value")))
 
 
 def throughput_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.throughput_per_second(detector_records(spark, tables_dir))
+    return landing.throughput_per_second(detector_records(spark, tables_dir, ("timestamp", "value")))
 
 
 def link_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.link_sessions(detector_records(spark, tables_dir))
+    return landing.link_sessions(detector_records(spark, tables_dir, ("timestamp", "key")))
 
 
 def latest_commits(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

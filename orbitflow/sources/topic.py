@@ -8,6 +8,8 @@ rows with identical content; every reader here counts it once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +50,16 @@ def unique_records(landed: DataFrame) -> DataFrame:
     return landed.select(*[f.name for f in LANDED_SCHEMA.fields]).distinct()
 
 
-def topic_records(landed: DataFrame, topic: str = DETECTOR_TOPIC) -> DataFrame:
-    """Records of one topic (exact name), each once, with their envelope."""
-    return landed.where(F.col("topic") == F.lit(topic)).select(*ENVELOPE).distinct()
+def topic_records(landed: DataFrame, topic: str = DETECTOR_TOPIC, columns: Sequence[str] = ENVELOPE) -> DataFrame:
+    """Records of one topic (exact name), each once, with partition, offset
+    and ``columns``.
+
+    Copies of a record are identical, so distinct rows over any columns that
+    include (partition, offset) are the records; asking only for the columns
+    a job needs keeps the others out of the scan.
+    """
+    cols = list(dict.fromkeys(["partition", "offset", *columns]))
+    return landed.where(F.col("topic") == F.lit(topic)).select(*cols).distinct()
 
 
 def read_topic_stream(
