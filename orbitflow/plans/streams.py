@@ -20,7 +20,7 @@ from orbitflow.sources.topic import read_topic_stream
 from orbitflow.streaming import runner, windows
 from orbitflow.streaming.monitor import DetectorMonitor, MonitorSinks, unique_stream_records
 
-LATENESS = "15 minutes"
+LATENESS = "10 minutes"
 
 
 def detector_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
