@@ -124,3 +124,26 @@ def write_topic(
     if path is None:
         raise ValueError("give bootstrap_servers for a live topic or path for an offline sink")
     messages.write.mode(mode).parquet(path)
+
+
+def resume_topic_stream(
+    spark: SparkSession,
+    commits: DataFrame,
+    group_id: str,
+    topic: str = DETECTOR_TOPIC,
+    *,
+    bootstrap_servers: str,
+    partitions: Sequence[int] = (),
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Subscribes to ``topic`` from the group's newest committed offsets.
+
+    Positions are read first, one row per partition, and passed to Kafka as
+    ``startingOffsets``; partitions of ``partitions`` that the group never
+    committed start at the earliest offset.
+    """
+    from orbitflow.operators.commits import group_positions, starting_offsets
+
+    positions = group_positions(commits, group_id, topic)
+    opts = {"startingOffsets": starting_offsets(positions, topic, partitions), **(options or {})}
+    return read_topic_stream(spark, topic, bootstrap_servers=bootstrap_servers, options=opts)
