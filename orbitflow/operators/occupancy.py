@@ -69,3 +69,26 @@ def orbit_multiplicity(hits: DataFrame) -> DataFrame:
 def event_size_distribution(events: DataFrame) -> DataFrame:
     """How many triggered orbits have each number of hits."""
     return events.groupBy("hits").agg(F.count(F.lit(1)).alias("orbits"))
+
+
+def link_noisy_channels(link_occ: DataFrame, factor: float = 5.0, min_hits: int = 100, reach: int = 2) -> DataFrame:
+    """Per readout link, the channels that spike above their neighbours:
+    more than ``factor`` times the busiest channel within ``reach`` channels
+    on either side (same link and board), and at least ``min_hits`` hits.
+
+    Channel counts fall smoothly along a board, so a hot channel stands out
+    from its neighbours; a window per (link, board) holds at most 512 rows.
+    """
+    board = Window.partitionBy("link", "FPGA").orderBy("TDC_CHANNEL")
+    below = F.max("COUNT").over(board.rangeBetween(-reach, -1))
+    above = F.max("COUNT").over(board.rangeBetween(1, reach))
+    scored = link_occ.select(
+        "link", "FPGA", "TDC_CHANNEL", "COUNT",
+        F.coalesce(F.greatest(below, above), F.lit(0)).cast("long").alias("neighbour_max"),
+    )
+    return scored.where(
+        (F.col("COUNT") > F.greatest(F.col("neighbour_max"), F.lit(1)) * factor) & (F.col("COUNT") >= min_hits)
+    ).select(
+        "link", "FPGA", "TDC_CHANNEL", "COUNT", "neighbour_max",
+        (F.col("COUNT") / F.greatest(F.col("neighbour_max"), F.lit(1))).alias("ratio"),
+    )

@@ -42,6 +42,17 @@ def link_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occ_ops.occupancy(decode(records, keep=("link",)), ("link",))
 
 
+def link_noisy_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels that stand out within their readout link (links with a key
+    only). All-zero padding words are left out: they fill every partial
+    message on board 0, channel 1, and would stand out on every link."""
+    from orbitflow.functions.words import hit_columns
+
+    words = detector_words(spark, tables_dir, keep=("key",)).where(F.col("word") != 0)
+    hits = words.select(link_column().alias("link"), *hit_columns("word")).where(F.col("link").isNotNull())
+    return occ_ops.link_noisy_channels(occ_ops.occupancy(hits, ("link",)), 5.0)
+
+
 def noisy_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty busiest board and channel pairs."""
     return occ_ops.noisy_channels(occupancy(spark, tables_dir), 20)

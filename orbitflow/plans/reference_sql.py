@@ -224,6 +224,17 @@ QUERY_BODIES_SQL = {
                 FROM hits GROUP BY "partition", "offset")
           WHERE link IS NOT NULL AND min_orbit IS NOT NULL)
         WHERE min_orbit < prev_max_orbit""",
+    "link_noisy_channels": """SELECT link, FPGA, TDC_CHANNEL, "COUNT", neighbour_max,
+        "COUNT" / greatest(neighbour_max, 1) AS ratio FROM (
+          SELECT a.link, a.FPGA, a.TDC_CHANNEL, a."COUNT", coalesce(max(b."COUNT"), 0) AS neighbour_max
+          FROM (SELECT decode("key") AS link, FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT"
+                FROM hits WHERE "key" IS NOT NULL AND word <> 0 GROUP BY ALL) a
+          LEFT JOIN (SELECT decode("key") AS link, FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT"
+                     FROM hits WHERE "key" IS NOT NULL AND word <> 0 GROUP BY ALL) b
+            ON a.link = b.link AND a.FPGA = b.FPGA AND b.TDC_CHANNEL <> a.TDC_CHANNEL
+               AND abs(b.TDC_CHANNEL - a.TDC_CHANNEL) <= 2
+          GROUP BY a.link, a.FPGA, a.TDC_CHANNEL, a."COUNT")
+        WHERE "COUNT" > 5 * greatest(neighbour_max, 1) AND "COUNT" >= 100""",
     "bx_histogram": "SELECT FPGA, BX_COUNTER, count(*)::BIGINT AS hits FROM hits GROUP BY ALL",
     "raw_file_hits": "SELECT * FROM file_hits",
     "raw_file_occupancy": 'SELECT FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT" FROM file_hits GROUP BY ALL',

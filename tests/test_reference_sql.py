@@ -40,6 +40,7 @@ JOBS = {
     "orbit_multiplicity": detector.orbit_multiplicity,
     "link_occupancy": detector.link_occupancy,
     "noisy_channels": detector.noisy_channels,
+    "link_noisy_channels": detector.link_noisy_channels,
     "silent_channels": detector.silent_channels,
     "head_distribution": detector.head_distribution,
     "trigger_filter": detector.trigger_filter,
