@@ -23,6 +23,10 @@ def _rows(seed: int):
     return rows
 
 
+def _key(row):
+    return (row["k"], row["o"])
+
+
 @pytest.mark.parametrize("size", [1, 7, 64, 5000])
 def test_matches_plain_windows(spark, size):
     df = spark.createDataFrame(_rows(size), "k int, o long, v long, f long")
@@ -38,7 +42,6 @@ def test_matches_plain_windows(spark, size):
     got = with_previous(df, ["k"], ["o"], ["v"], bucket)
     got = with_running_max_before(got, ["k"], ["o"], "v", bucket, "mx")
     got = with_running_sum(got, ["k"], ["o"], "f", bucket, "cs")
-    key = lambda r: (r["k"], r["o"])
-    exp = sorted(expected.collect(), key=key)
-    out = sorted(got.select("k", "o", "prev_v", "mx", "cs").collect(), key=key)
+    exp = sorted(expected.collect(), key=_key)
+    out = sorted(got.select("k", "o", "prev_v", "mx", "cs").collect(), key=_key)
     assert [tuple(r) for r in out] == [tuple(r) for r in exp]
