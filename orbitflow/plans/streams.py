@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from orbitflow.operators import batches
 from orbitflow.operators.decode import unpack_hits
-from orbitflow.plans.tables import detector_records
+from orbitflow.plans.tables import detector_records, table_path
 from orbitflow.session import new_work_dir
 from orbitflow.sources.topic import read_topic_stream
 from orbitflow.streaming import runner, windows
@@ -28,10 +28,14 @@ def detector_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_stream(spark, landed_path=tables_dir, options={"pathGlobFilter": "daq_messages.parquet"})
 
 
+def _partitions(spark: SparkSession, tables_dir: str) -> int:
+    return runner.state_partitions(spark, table_path(tables_dir, "daq_messages"))
+
+
 def run_monitor(spark: SparkSession, tables_dir: str, dedupe: bool = False, work: str | None = None) -> DetectorMonitor:
     work = work or new_work_dir(spark, "monitor")
     sinks = MonitorSinks(f"{work}/occupancy", f"{work}/event", f"{work}/quarantine")
-    monitor = DetectorMonitor(sinks, f"{work}/checkpoint", LATENESS, dedupe)
+    monitor = DetectorMonitor(sinks, f"{work}/checkpoint", LATENESS, dedupe, _partitions(spark, tables_dir))
     docs_query, quarantine_query = monitor.start(detector_stream(spark, tables_dir))
     runner.run_to_end(docs_query)
     runner.run_to_end(quarantine_query)
@@ -73,6 +77,7 @@ def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["batch_start"],
         f"{work}/out",
         f"{work}/checkpoint",
+        _partitions(spark, tables_dir),
     )
 
 
@@ -82,7 +87,12 @@ def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = unique_stream_records(detector_stream(spark, tables_dir), LATENESS).select(
         "partition", "offset", "timestamp", "value"
     )
-    query = runner.start(stream, lambda df, bid: runner.write_batch(df, f"{work}/out", bid), f"{work}/checkpoint")
+    query = runner.start(
+        stream,
+        lambda df, bid: runner.write_batch(df, f"{work}/out", bid),
+        f"{work}/checkpoint",
+        partitions=_partitions(spark, tables_dir),
+    )
     runner.run_to_end(query)
     schema = T.StructType(
         [
@@ -113,6 +123,7 @@ def windowed_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["window_start", "FPGA", "TDC_CHANNEL"],
         f"{work}/out",
         f"{work}/checkpoint",
+        _partitions(spark, tables_dir),
     )
 
 
@@ -124,7 +135,9 @@ def cumulative_occupancy_stream(spark: SparkSession, tables_dir: str) -> DataFra
     def publish(df: DataFrame, batch_id: int) -> None:
         runner.write_batch(df.withColumn("_batch", F.lit(batch_id).cast("long")), f"{work}/out", batch_id)
 
-    query = runner.start(stream, publish, f"{work}/checkpoint", output_mode="update")
+    query = runner.start(
+        stream, publish, f"{work}/checkpoint", output_mode="update", partitions=_partitions(spark, tables_dir)
+    )
     runner.run_to_end(query)
     schema = T.StructType(
         [
@@ -155,6 +168,7 @@ def sliding_trigger_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["window_start"],
         f"{work}/out",
         f"{work}/checkpoint",
+        _partitions(spark, tables_dir),
     )
 
 
@@ -176,6 +190,7 @@ def stream_event_building(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["ORBIT_CNT"],
         f"{work}/out",
         f"{work}/checkpoint",
+        _partitions(spark, tables_dir),
     )
 
 
