@@ -67,24 +67,20 @@ def repeated_payloads(records: DataFrame) -> DataFrame:
     """Non-null payloads held by two or more records: the first record
     (smallest partition, offset), copies and keyless copies.
 
-    Payloads are grouped by their exact bytes. The rows are placed by payload
-    once, so both the per-record and the per-payload step run in that one
-    placement.
+    ``records`` holds each record once. Payloads are grouped by their exact
+    bytes; the aggregation is combinable, so even a payload carried by a
+    large share of all records reaches the shuffle as one row per task.
     """
-    by_payload = records.where(F.col("value").isNotNull()).repartition("value")
-    per_record = by_payload.groupBy("value", "partition", "offset").agg(
-        F.max(F.col("key").isNull().cast("int")).alias("_keyless")
-    )
-    per_payload = per_record.groupBy("value").agg(
+    per_payload = records.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.min(F.struct("partition", "offset")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
-        F.sum("_keyless").alias("keyless"),
+        F.count_if(F.col("key").isNull()).alias("keyless"),
     )
     return per_payload.where(F.col("copies") >= 2).select(
         F.col("_first.partition").alias("partition"),
         F.col("_first.offset").alias("offset"),
         "copies",
-        F.col("keyless").cast("long").alias("keyless"),
+        "keyless",
     )
 
 
