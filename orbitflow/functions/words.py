@@ -1,9 +1,10 @@
 """Column expressions that decode little-endian readout words.
 
-Spark cannot cast BINARY to BIGINT, so a word is read by taking its eight
-bytes with ``substring``, putting the hex digits of the bytes in reverse
-order, and converting base 16 to a signed decimal with ``conv(..., 16, -10)``.
-Everything stays inside JVM expressions and whole-stage code generation.
+Spark cannot cast BINARY to BIGINT, so a word's eight bytes are read as a
+big-endian number (``hex`` then ``conv(..., 16, -10)``, one string round
+trip per word) and their order is then reversed with shifts and masks on the
+long. Everything stays inside JVM expressions and whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -18,12 +19,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def reverse_bytes(x: Column) -> Column:
+    """The long ``x`` with its eight bytes in reverse order."""
+    out = None
+    for k in range(WORD_BYTES):
+        byte = F.shiftrightunsigned(x, 8 * k).bitwiseAND(F.lit(0xFF).cast("long"))
+        term = F.shiftleft(byte, 8 * (WORD_BYTES - 1 - k))
+        out = term if out is None else out.bitwiseOR(term)
+    return out
+
+
 def le_word(value: str | Column, index: str | Column | int) -> Column:
     """Signed 64-bit integer stored little-endian at word ``index`` of ``value``."""
     idx = F.lit(index) if isinstance(index, int) else _col(index)
     raw = F.hex(F.substring(_col(value), idx * WORD_BYTES + 1, F.lit(WORD_BYTES)))
-    big_endian = F.concat(*[F.substring(raw, 2 * k + 1, 2) for k in range(WORD_BYTES - 1, -1, -1)])
-    return F.conv(big_endian, 16, -10).cast("long")
+    return reverse_bytes(F.conv(raw, 16, -10).cast("long"))
 
 
 def field(word: str | Column, spec: Field) -> Column:
