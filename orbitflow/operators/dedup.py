@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitflow.operators.commits import latest_commits, merge_latest
-from orbitflow.sources.topic import RECORD_KEY, unique_records
+from orbitflow.sources.topic import LANDED_SCHEMA, RECORD_KEY, unique_records
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,12 +31,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def merge_new_records(spark: SparkSession, landed: DataFrame, table: str) -> None:
     """Appends landed records whose (topic, partition, offset) is not yet in
-    ``table``; repeated deliveries within ``landed`` are kept once."""
+    ``table``; repeated deliveries within ``landed`` are kept once.
+
+    The table is partitioned by topic, so a reader of one topic skips the
+    files of the others; read it with :func:`read_unique_records`.
+    """
     incoming = unique_records(landed)
     if path_exists(spark, table):
         known = spark.read.parquet(table).select(*RECORD_KEY)
         incoming = incoming.join(known, list(RECORD_KEY), "left_anti")
-    incoming.write.mode("append").parquet(table)
+    incoming.write.mode("append").partitionBy("topic").parquet(table)
+
+
+def read_unique_records(spark: SparkSession, table: str) -> DataFrame:
+    """The table kept by :func:`merge_new_records`, in landed column order."""
+    return spark.read.parquet(table).select(*[f.name for f in LANDED_SCHEMA.fields])
 
 
 def _row_digest(df: DataFrame) -> F.Column:

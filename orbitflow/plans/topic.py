@@ -33,11 +33,11 @@ def payload_validation(spark: SparkSession, tables_dir: str, quarantine: str | N
 
 def message_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Each landed record once, merged into a table keyed by (topic, partition, offset)."""
-    from orbitflow.operators.dedup import merge_new_records
+    from orbitflow.operators.dedup import merge_new_records, read_unique_records
 
     target = table or new_work_dir(spark, "landed-unique")
     merge_new_records(spark, landed(spark, tables_dir), target)
-    return spark.read.parquet(target)
+    return read_unique_records(spark, target)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,16 +50,22 @@ def unique_records(landed: DataFrame) -> DataFrame:
     return landed.select(*[f.name for f in LANDED_SCHEMA.fields]).distinct()
 
 
-def topic_records(landed: DataFrame, topic: str = DETECTOR_TOPIC, columns: Sequence[str] = ENVELOPE) -> DataFrame:
+def topic_records(
+    landed: DataFrame, topic: str = DETECTOR_TOPIC, columns: Sequence[str] = ENVELOPE, unique: bool = False
+) -> DataFrame:
     """Records of one topic (exact name), each once, with partition, offset
     and ``columns``.
 
     Copies of a record are identical, so distinct rows over any columns that
     include (partition, offset) are the records; asking only for the columns
-    a job needs keeps the others out of the scan.
+    a job needs keeps the others out of the scan. With ``unique=True`` the
+    input already holds each record once (the table kept by
+    :func:`orbitflow.operators.dedup.merge_new_records`) and no shuffle is
+    needed.
     """
     cols = list(dict.fromkeys(["partition", "offset", *columns]))
-    return landed.where(F.col("topic") == F.lit(topic)).select(*cols).distinct()
+    chosen = landed.where(F.col("topic") == F.lit(topic)).select(*cols)
+    return chosen if unique else chosen.distinct()
 
 
 def read_topic_stream(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from orbitflow.operators.commits import latest_commits
-from orbitflow.operators.dedup import merge_new_records, read_latest_commits, upsert_latest_commits
+from orbitflow.operators.dedup import merge_new_records, read_latest_commits, read_unique_records, upsert_latest_commits
 from orbitflow.plans.tables import commits, landed
 from tests.conftest import spark_rows, tables_dir
 
@@ -19,7 +19,8 @@ def test_landed_records_merge_once(spark, scratch):
     merge_new_records(spark, early, table)
     merge_new_records(spark, rows, table)
     merge_new_records(spark, rows, table)
-    got = spark.read.parquet(table)
+    got = read_unique_records(spark, table)
+    assert got.columns == rows.columns
     assert got.count() == rows.select("topic", "partition", "offset").distinct().count()
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
 
@@ -33,3 +34,19 @@ def test_commit_positions_upsert(spark, scratch):
     upsert_latest_commits(spark, log, table)
     upsert_latest_commits(spark, log, table)
     assert spark_rows(read_latest_commits(spark, table)) == spark_rows(latest_commits(log))
+
+
+def test_jobs_read_the_unique_table_without_a_shuffle(spark, scratch):
+    from orbitflow.operators.decode import unpack_hits
+    from orbitflow.operators.occupancy import occupancy
+    from orbitflow.sources.topic import topic_records
+
+    folder = tables_dir("odd")
+    table = f"{scratch}/unique"
+    merge_new_records(spark, landed(spark, folder), table)
+    clean = topic_records(read_unique_records(spark, table), columns=("value",), unique=True)
+    direct = topic_records(landed(spark, folder), columns=("value",))
+    assert spark_rows(occupancy(unpack_hits(clean))) == spark_rows(occupancy(unpack_hits(direct)))
+    plan = clean._jdf.queryExecution().toString()
+    assert "Exchange" not in plan
+    assert "PartitionFilters: [isnotnull(topic" in plan
