@@ -81,22 +81,27 @@ def triggered_orbit_hits(
 
 
 def events_per_orbit(
-    hits: DataFrame, channel: int = TRIGGER_CHANNEL, prescale: int = TRIGGER_PRESCALE
+    hits: DataFrame,
+    channel: int = TRIGGER_CHANNEL,
+    prescale: int = TRIGGER_PRESCALE,
+    message_key: Sequence[str] = ("partition", "offset"),
+    messages_name: str = "messages",
 ) -> DataFrame:
-    """One row per triggered orbit: trigger_hits, hits, boards and messages.
+    """One row per triggered orbit: trigger_hits, hits, boards and the number
+    of distinct messages (identified by ``message_key``) holding its hits.
 
     Hits are first reduced per (orbit, message, board), so each orbit's
     final group holds a few rows per message rather than every hit.
     """
     joined = triggered_orbit_hits(hits, (), channel, prescale)
-    per_message = joined.groupBy("ORBIT_CNT", "_triggers", "partition", "offset", "FPGA").agg(
+    per_message = joined.groupBy("ORBIT_CNT", "_triggers", *message_key, "FPGA").agg(
         F.count(F.lit(1)).alias("_n")
     )
     return per_message.groupBy("ORBIT_CNT").agg(
         F.first("_triggers").alias("trigger_hits"),
         F.sum("_n").alias("hits"),
         F.count_distinct("FPGA").alias("boards"),
-        F.count_distinct("partition", "offset").alias("messages"),
+        F.count_distinct(*message_key).alias(messages_name),
     )
 
 

@@ -53,6 +53,14 @@ def raw_file_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unpack_hits(binary_record_scan(spark, tables_dir), keep=("path", "record_index"))
 
 
+def raw_file_events_per_orbit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triggered orbits of the recorded run files: trigger hits, hits, boards
+    and the records holding them, for comparison with the live stream."""
+    from orbitflow.operators.trigger import events_per_orbit
+
+    return events_per_orbit(raw_file_hits(spark, tables_dir), message_key=("path", "record_index"), messages_name="records")
+
+
 def raw_file_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occ_ops.occupancy(raw_file_hits(spark, tables_dir))
 

@@ -237,6 +237,11 @@ QUERY_BODIES_SQL = {
         WHERE "COUNT" > 5 * greatest(neighbour_max, 1) AND "COUNT" >= 100""",
     "bx_histogram": "SELECT FPGA, BX_COUNTER, count(*)::BIGINT AS hits FROM hits GROUP BY ALL",
     "raw_file_hits": "SELECT * FROM file_hits",
+    "raw_file_events_per_orbit": """SELECT t.ORBIT_CNT, t.trigger_hits, h.hits, h.boards, h.records FROM
+        (SELECT ORBIT_CNT, count(*)::BIGINT AS trigger_hits FROM file_hits
+         WHERE TDC_CHANNEL = 139 AND ORBIT_CNT % 10000 = 0 GROUP BY ALL) t JOIN
+        (SELECT ORBIT_CNT, count(*)::BIGINT AS hits, count(DISTINCT FPGA)::BIGINT AS boards,
+                count(DISTINCT (path, record_index))::BIGINT AS records FROM file_hits GROUP BY ALL) h USING (ORBIT_CNT)""",
     "raw_file_occupancy": 'SELECT FPGA, TDC_CHANNEL, count(*)::BIGINT AS "COUNT" FROM file_hits GROUP BY ALL',
     "event_documents_per_orbit": """SELECT ORBIT_CNT,
         list(FPGA ORDER BY FPGA, TDC_CHANNEL, BX_COUNTER, TDC_MEANS) AS FPGA,

@@ -61,6 +61,7 @@ JOBS = {
     "bx_histogram": detector.bx_histogram,
     "raw_file_hits": files.raw_file_hits,
     "raw_file_occupancy": files.raw_file_occupancy,
+    "raw_file_events_per_orbit": files.raw_file_events_per_orbit,
     "event_documents_per_orbit": detector.event_documents_per_orbit,
     "approx_heavy_channels": detector.approx_heavy_channels,
     "offset_gaps": topic.offset_gaps,
