@@ -73,7 +73,7 @@ def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         windows.finalize_batch_summary,
         batches.micro_batches,
         detector_records(spark, tables_dir),
-        windows._ts_after(500),
+        windows.recent_records(500),
         ["batch_start"],
         f"{work}/out",
         f"{work}/checkpoint",
@@ -119,7 +119,7 @@ def windowed_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
         windows.finalize_windowed,
         twin,
         detector_records(spark, tables_dir),
-        windows._ts_after(60_000),
+        windows.recent_records(60_000),
         ["window_start", "FPGA", "TDC_CHANNEL"],
         f"{work}/out",
         f"{work}/checkpoint",
@@ -164,7 +164,7 @@ def sliding_trigger_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         windows.finalize_sliding,
         twin,
         detector_records(spark, tables_dir),
-        windows._ts_after(60_000),
+        windows.recent_records(60_000),
         ["window_start"],
         f"{work}/out",
         f"{work}/checkpoint",

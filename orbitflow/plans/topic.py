@@ -8,7 +8,6 @@ from orbitflow.functions.layout import DETECTOR_TOPIC
 from orbitflow.operators import commits as commit_ops, decode, landing
 from orbitflow.plans.tables import commits, detector_records, landed
 from orbitflow.session import new_work_dir
-from orbitflow.sources.topic import unique_records
 
 
 def message_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +90,3 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, group_id: str = "dt-
     records = detector_records(spark, tables_dir)
     return commit_ops.records_to_resume(records, positions).select("partition", "offset", "timestamp", "key", "value")
 
-
-def unique_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unique_records(landed(spark, tables_dir))
