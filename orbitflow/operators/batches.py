@@ -19,7 +19,7 @@ from orbitflow.functions.layout import (
     TRIGGER_PRESCALE,
     WORDS_PER_MESSAGE,
 )
-from orbitflow.operators.decode import is_valid
+from orbitflow.operators.decode import is_valid_length, payload_bytes
 from orbitflow.operators.documents import document_text, event_document, occupancy_document, OCCUPANCY_FIELDS
 from orbitflow.operators.occupancy import occupancy
 from orbitflow.operators.trigger import event_hits, is_trigger
@@ -35,7 +35,7 @@ def batch_start(ts: str = "timestamp", millis: int = BATCH_MILLIS) -> Column:
 
 def micro_batches(records: DataFrame, nwords: int = WORDS_PER_MESSAGE) -> DataFrame:
     """Per batch with a valid message: valid messages, invalid ones, hits."""
-    valid = is_valid("value", nwords)
+    valid = is_valid_length(payload_bytes(records), nwords)
     per_batch = records.groupBy(batch_start().alias("batch_start")).agg(
         F.count_if(valid).alias("messages"), F.count_if(~valid).alias("invalid")
     )
@@ -73,7 +73,8 @@ def trigger_gate(hits: DataFrame, channel: int = TRIGGER_CHANNEL, prescale: int
 def empty_batch_gate(spark: SparkSession, records: DataFrame, nwords: int = WORDS_PER_MESSAGE) -> DataFrame:
     """Every batch window from the earliest record's to the latest's, and
     whether it holds a valid message (and so emits documents)."""
-    starts = records.select(batch_start().alias("batch_start"), is_valid("value", nwords).alias("_valid"))
+    valid = is_valid_length(payload_bytes(records), nwords)
+    starts = records.select(batch_start().alias("batch_start"), valid.alias("_valid"))
     per_batch = starts.groupBy("batch_start").agg(F.max("_valid").alias("emits"))
     bounds = per_batch.agg(
         F.min(F.unix_millis("batch_start")).alias("lo"), F.max(F.unix_millis("batch_start")).alias("hi")

@@ -22,7 +22,18 @@ MESSAGE_KEY = ("partition", "offset")
 def is_valid(value: str | Column = "value", nwords: int = WORDS_PER_MESSAGE) -> Column:
     """True for a payload holding at least ``nwords`` whole words (false for null)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.length(v) >= nwords * WORD_BYTES, F.lit(False))
+    return is_valid_length(F.length(v), nwords)
+
+
+def is_valid_length(length: Column, nwords: int = WORDS_PER_MESSAGE) -> Column:
+    """:func:`is_valid` from the payload length (null for a null payload)."""
+    return F.coalesce(length >= nwords * WORD_BYTES, F.lit(False))
+
+
+def payload_bytes(records: DataFrame) -> Column:
+    """Payload length in bytes, null for a null payload; read from
+    ``value_length`` when the records carry lengths in place of payloads."""
+    return F.col("value_length") if "value_length" in records.columns else F.length("value")
 
 
 def _check_nwords(nwords: int) -> None:
@@ -71,9 +82,9 @@ def payload_status(records: DataFrame, record_bytes: int = RECORD_BYTES) -> Data
     status is 'null', 'short' (rejected from decoding) or 'long' (decoded
     from its first ``record_bytes`` bytes).
     """
-    length = F.length("value").cast("long")
+    length = payload_bytes(records).cast("long")
     status = (
-        F.when(F.col("value").isNull(), F.lit("null"))
+        F.when(length.isNull(), F.lit("null"))
         .when(length < record_bytes, F.lit("short"))
         .when(length > record_bytes, F.lit("long"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitflow.functions.words import link_name
+from orbitflow.operators.decode import payload_bytes
 from orbitflow.operators.ordered import (
     offset_bucket,
     time_bucket,
@@ -95,7 +96,7 @@ def partition_load(records: DataFrame) -> DataFrame:
     each partition's share of all records."""
     per_partition = records.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long").alias("bytes"),
+        F.coalesce(F.sum(payload_bytes(records)), F.lit(0)).cast("long").alias("bytes"),
         F.count_distinct("key").alias("links"),
         F.count_if(F.col("key").isNull()).alias("keyless"),
     )
@@ -114,7 +115,7 @@ def throughput_per_second(records: DataFrame) -> DataFrame:
     """Records and payload bytes per whole UTC second of record time."""
     return records.groupBy(F.date_trunc("second", "timestamp").alias("second_start")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long").alias("bytes"),
+        F.coalesce(F.sum(payload_bytes(records)), F.lit(0)).cast("long").alias("bytes"),
     )
 
 

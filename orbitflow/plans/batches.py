@@ -23,11 +23,11 @@ def late_event_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return batches.micro_batches(detector_records(spark, tables_dir, ("timestamp", "value")))
+    return batches.micro_batches(detector_records(spark, tables_dir, ("timestamp",), payload_lengths=True))
 
 
 def empty_batch_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return batches.empty_batch_gate(spark, detector_records(spark, tables_dir, ("timestamp", "value")))
+    return batches.empty_batch_gate(spark, detector_records(spark, tables_dir, ("timestamp",), payload_lengths=True))
 
 
 def trigger_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,11 +44,12 @@ def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detector_records(
-    spark: SparkSession, tables_dir: str, columns: Sequence[str] = ENVELOPE
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = ENVELOPE, payload_lengths: bool = False
 ) -> DataFrame:
     """Records of the detector topic, each (partition, offset) once, with
-    ``columns`` of their envelope."""
-    return topic_records(landed(spark, tables_dir), DETECTOR_TOPIC, columns)
+    ``columns`` of their envelope; with ``payload_lengths``, the payload's
+    length ``value_length`` instead of the payload."""
+    return topic_records(landed(spark, tables_dir), DETECTOR_TOPIC, columns, payload_lengths=payload_lengths)
 
 
 def detector_words(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:

@@ -22,12 +22,15 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Records whose payload is not exactly 1024 bytes. Undecodable ones (null
-    or short) are written with their envelope to a quarantine folder."""
-    records = detector_records(spark, tables_dir)
-    decode.rejected_records(records).write.mode("overwrite").parquet(
+    or short) are written with their envelope to a quarantine folder.
+
+    Copies of a record are identical, so the rejection filter runs before the
+    deduplication and only rejected records are shuffled with their payload;
+    the status needs only payload lengths."""
+    decode.rejected_records(detector_records(spark, tables_dir)).write.mode("overwrite").parquet(
         quarantine or new_work_dir(spark, "payload-quarantine")
     )
-    return decode.payload_status(records)
+    return decode.payload_status(detector_records(spark, tables_dir, (), payload_lengths=True))
 
 
 def message_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -56,11 +59,11 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.partition_load(detector_records(spark, tables_dir, ("key", "value")))
+    return landing.partition_load(detector_records(spark, tables_dir, ("key",), payload_lengths=True))
 
 
 def throughput_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.throughput_per_second(detector_records(spark, tables_dir, ("timestamp", "value")))
+    return landing.throughput_per_second(detector_records(spark, tables_dir, ("timestamp",), payload_lengths=True))
 
 
 def link_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

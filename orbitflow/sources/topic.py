@@ -51,7 +51,11 @@ def unique_records(landed: DataFrame) -> DataFrame:
 
 
 def topic_records(
-    landed: DataFrame, topic: str = DETECTOR_TOPIC, columns: Sequence[str] = ENVELOPE, unique: bool = False
+    landed: DataFrame,
+    topic: str = DETECTOR_TOPIC,
+    columns: Sequence[str] = ENVELOPE,
+    unique: bool = False,
+    payload_lengths: bool = False,
 ) -> DataFrame:
     """Records of one topic (exact name), each once, with partition, offset
     and ``columns``.
@@ -62,9 +66,17 @@ def topic_records(
     input already holds each record once (the table kept by
     :func:`orbitflow.operators.dedup.merge_new_records`) and no shuffle is
     needed.
+
+    With ``payload_lengths=True`` the payload is replaced by its length in
+    bytes, ``value_length`` (null for a null payload), before records are
+    deduplicated: jobs that only measure payloads then shuffle a few bytes
+    per record instead of the payload.
     """
     cols = list(dict.fromkeys(["partition", "offset", *columns]))
-    chosen = landed.where(F.col("topic") == F.lit(topic)).select(*cols)
+    picked = [F.col(c) for c in cols]
+    if payload_lengths:
+        picked = [F.col(c) for c in cols if c != "value"] + [F.length("value").alias("value_length")]
+    chosen = landed.where(F.col("topic") == F.lit(topic)).select(*picked)
     return chosen if unique else chosen.distinct()
 
 
