@@ -68,17 +68,17 @@ def repeated_payloads(records: DataFrame) -> DataFrame:
     """Non-null payloads held by two or more records: the first record
     (smallest partition, offset), copies and keyless copies.
 
-    ``records`` holds each record once. Payloads are grouped by their length
+    ``records`` holds each record once, with its payload or with
+    ``value_length`` and ``value_sha256``. Payloads are grouped by their length
     and SHA-256 digest, which identify the bytes (a collision is
     computationally infeasible), so the shuffle carries a 40-byte key
     instead of the payload. The aggregation is combinable, so even a payload
     carried by a large share of all records reaches the shuffle as one row
     per task.
     """
-    payload = F.col("value")
-    per_payload = records.where(payload.isNotNull()).groupBy(
-        F.length(payload).alias("_length"), F.sha2(payload, 256).alias("_digest")
-    ).agg(
+    length = payload_bytes(records)
+    digest = F.col("value_sha256") if "value_sha256" in records.columns else F.sha2(F.col("value"), 256)
+    per_payload = records.where(length.isNotNull()).groupBy(length.alias("_length"), digest.alias("_digest")).agg(
         F.min(F.struct("partition", "offset")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("key").isNull()).alias("keyless"),

@@ -44,12 +44,20 @@ def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detector_records(
-    spark: SparkSession, tables_dir: str, columns: Sequence[str] = ENVELOPE, payload_lengths: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    columns: Sequence[str] = ENVELOPE,
+    payload_lengths: bool = False,
+    payload_digests: bool = False,
 ) -> DataFrame:
     """Records of the detector topic, each (partition, offset) once, with
-    ``columns`` of their envelope; with ``payload_lengths``, the payload's
-    length ``value_length`` instead of the payload."""
-    return topic_records(landed(spark, tables_dir), DETECTOR_TOPIC, columns, payload_lengths=payload_lengths)
+    ``columns`` of their envelope; with ``payload_lengths`` (and
+    ``payload_digests``), the payload's length ``value_length`` (and SHA-256
+    digest ``value_sha256``) instead of the payload."""
+    return topic_records(
+        landed(spark, tables_dir), DETECTOR_TOPIC, columns,
+        payload_lengths=payload_lengths, payload_digests=payload_digests,
+    )
 
 
 def detector_words(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:

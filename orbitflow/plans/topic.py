@@ -55,7 +55,7 @@ def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.repeated_payloads(detector_records(spark, tables_dir, ("key", "value")))
+    return landing.repeated_payloads(detector_records(spark, tables_dir, ("key",), payload_digests=True))
 
 
 def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:

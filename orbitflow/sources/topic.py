@@ -56,6 +56,7 @@ def topic_records(
     columns: Sequence[str] = ENVELOPE,
     unique: bool = False,
     payload_lengths: bool = False,
+    payload_digests: bool = False,
 ) -> DataFrame:
     """Records of one topic (exact name), each once, with partition, offset
     and ``columns``.
@@ -70,12 +71,15 @@ def topic_records(
     With ``payload_lengths=True`` the payload is replaced by its length in
     bytes, ``value_length`` (null for a null payload), before records are
     deduplicated: jobs that only measure payloads then shuffle a few bytes
-    per record instead of the payload.
+    per record instead of the payload. ``payload_digests=True`` adds the
+    SHA-256 digest, ``value_sha256``, for jobs that compare payloads.
     """
     cols = list(dict.fromkeys(["partition", "offset", *columns]))
     picked = [F.col(c) for c in cols]
-    if payload_lengths:
+    if payload_lengths or payload_digests:
         picked = [F.col(c) for c in cols if c != "value"] + [F.length("value").alias("value_length")]
+    if payload_digests:
+        picked.append(F.sha2(F.col("value"), 256).alias("value_sha256"))
     chosen = landed.where(F.col("topic") == F.lit(topic)).select(*picked)
     return chosen if unique else chosen.distinct()
 

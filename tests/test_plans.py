@@ -56,3 +56,30 @@ def test_topic_filter_and_pruning_reach_the_scan(spark):
 def test_event_join_sees_only_candidate_orbits(spark):
     plan = _plan(detector.event_hits(spark, tables_dir("sf0.001")))
     assert "% 10000) = 0)" in plan
+
+
+def _exchanged_columns(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [topic.partition_load, topic.throughput_per_second, topic.repeated_payloads, batches.micro_batches],
+    ids=lambda job: job.__name__,
+)
+def test_payloads_stay_out_of_the_shuffle(spark, job):
+    plan = _plan(job(spark, tables_dir("sf0.001")))
+    exchanges = _exchanged_columns(plan)
+    assert exchanges
+    for line in exchanges:
+        assert "value#" not in line, line
+
+
+def test_quarantine_filter_runs_before_deduplication(spark):
+    from orbitflow.operators import decode
+    from orbitflow.plans.tables import detector_records
+
+    plan = _plan(decode.rejected_records(detector_records(spark, tables_dir("sf0.001"))))
+    physical = plan.split("== Physical Plan ==")[1]
+    below_exchange = physical.split("Exchange hashpartitioning(")[1]
+    assert "length(value" in below_exchange
