@@ -19,7 +19,7 @@ from orbitflow.operators.ordered import (
     with_running_max_before,
     with_running_sum,
 )
-from orbitflow.sources.topic import RECORD_KEY
+from orbitflow.sources.topic import RECORD_KEY, payload_digest
 
 
 def duplicate_deliveries(landed: DataFrame) -> DataFrame:
@@ -71,13 +71,13 @@ def repeated_payloads(records: DataFrame) -> DataFrame:
     ``records`` holds each record once, with its payload or with
     ``value_length`` and ``value_sha256``. Payloads are grouped by their length
     and SHA-256 digest, which identify the bytes (a collision is
-    computationally infeasible), so the shuffle carries a 40-byte key
+    computationally infeasible), so the shuffle carries a 36-byte key
     instead of the payload. The aggregation is combinable, so even a payload
     carried by a large share of all records reaches the shuffle as one row
     per task.
     """
     length = payload_bytes(records)
-    digest = F.col("value_sha256") if "value_sha256" in records.columns else F.sha2(F.col("value"), 256)
+    digest = F.col("value_sha256") if "value_sha256" in records.columns else payload_digest(F.col("value"))
     per_payload = records.where(length.isNotNull()).groupBy(length.alias("_length"), digest.alias("_digest")).agg(
         F.min(F.struct("partition", "offset")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),

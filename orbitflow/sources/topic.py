@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,11 @@ def unique_records(landed: DataFrame) -> DataFrame:
     return landed.select(*[f.name for f in LANDED_SCHEMA.fields]).distinct()
 
 
+def payload_digest(value: Column) -> Column:
+    """SHA-256 digest of a payload as 32 raw bytes (null for a null payload)."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def topic_records(
     landed: DataFrame,
     topic: str = DETECTOR_TOPIC,
@@ -79,7 +84,7 @@ def topic_records(
     if payload_lengths or payload_digests:
         picked = [F.col(c) for c in cols if c != "value"] + [F.length("value").alias("value_length")]
     if payload_digests:
-        picked.append(F.sha2(F.col("value"), 256).alias("value_sha256"))
+        picked.append(payload_digest(F.col("value")).alias("value_sha256"))
     chosen = landed.where(F.col("topic") == F.lit(topic)).select(*picked)
     return chosen if unique else chosen.distinct()
 
