@@ -432,6 +432,7 @@ STREAM_BODIES_SQL = {
     "stream_events": STREAM_EVENTS_SQL,
     "stream_events_dedup": STREAM_EVENTS_DEDUP_SQL,
     "detector_stream_monitor": DETECTOR_STREAM_MONITOR_SQL,
+    "stream_pipeline": DETECTOR_STREAM_MONITOR_SQL,
     "stream_micro_batches": STREAM_MICRO_BATCHES_SQL,
     "topic_source": TOPIC_SOURCE_SQL,
     "windowed_occupancy": WINDOWED_OCCUPANCY_SQL,

@@ -72,6 +72,7 @@ JOBS = {
 # Streaming jobs run to the end of the stored table, then compare.
 STREAM_JOBS = {
     "detector_stream_monitor": streams.detector_stream_monitor,
+    "stream_pipeline": streams.detector_stream_monitor,
     "stream_occupancy": streams.stream_occupancy,
     "stream_events": streams.stream_events,
     "stream_events_dedup": streams.stream_events_dedup,
