@@ -441,6 +441,7 @@ STREAM_BODIES_SQL = {
     "stream_event_building": STREAM_EVENT_BUILDING_SQL,
     "stream_replay": STREAM_REPLAY_SQL,
     "raw_file_replay": RAW_FILE_REPLAY_SQL,
+    "raw_file_stream": BINARY_RECORD_SCAN_SQL,
 }
 
 

@@ -203,3 +203,16 @@ def stream_replay(spark: SparkSession, tables_dir: str, iterations: int = 2, row
     return replay_stream(
         spark, binary_record_scan(spark, tables_dir), iterations, rows_per_batch, f"{work}/out", f"{work}/checkpoint"
     )
+
+
+def raw_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run files cut into 1024-byte records as the stored run-file table
+    arrives as a stream; files ending in a partial record are set aside."""
+    from orbitflow.sources.run_files import read_run_file_table_stream
+    from orbitflow.streaming.recording import RecordCutting
+
+    work = new_work_dir(spark, "raw-file-stream")
+    cutting = RecordCutting(f"{work}/records", f"{work}/rejected", f"{work}/checkpoint")
+    files = read_run_file_table_stream(spark, tables_dir, glob="raw_files.parquet")
+    runner.run_to_end(cutting.start(files))
+    return cutting.records(spark)

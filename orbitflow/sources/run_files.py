@@ -42,6 +42,38 @@ def read_run_files(spark: SparkSession, path: str, glob: str = "*.dat", recursiv
     )
 
 
+def read_run_file_stream(
+    spark: SparkSession,
+    path: str,
+    glob: str = "*.dat",
+    recursive: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run files as they land under ``path``, read as a stream with Spark's
+    ``binaryFile`` source. Each new file arrives once, as one row holding its
+    whole content; ``max_files_per_trigger`` bounds a micro-batch."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(RUN_FILE_SCHEMA)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", str(recursive).lower())
+    )
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select("path", "modificationTime", "length", "content")
+
+
+def read_run_file_table_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stored run-file tables (parquet with the ``binaryFile`` columns) read
+    as a stream as their parquet files appear in ``folder``."""
+    reader = spark.readStream.schema(RUN_FILE_SCHEMA).option("pathGlobFilter", glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def complete_files(files: DataFrame, record_bytes: int = RECORD_BYTES) -> DataFrame:
     """Files whose length is a whole number of records (empty files included)."""
     return files.where(F.col("length") % record_bytes == 0)

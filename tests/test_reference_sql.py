@@ -83,6 +83,7 @@ STREAM_JOBS = {
     "sliding_trigger_rate": streams.sliding_trigger_rate,
     "stream_event_building": streams.stream_event_building,
     "stream_replay": streams.stream_replay,
+    "raw_file_stream": streams.raw_file_stream,
 }
 JOBS.update(STREAM_JOBS)
 
