@@ -193,7 +193,7 @@ def pack(pieces: DataFrame, length: int = 4096) -> DataFrame:
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "salt", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece")
-    numbered = salted.withColumn("number", F.row_number().over(order) - 1).join(F.broadcast(bases), ["length", "salt"])
+    numbered = salted.withColumn("number", F.row_number().over(order) - 1).join(bases, ["length", "salt"])
     runs = np.array(sorted(plan.runs), np.int64).reshape(-1, 4)
     # One number for a length and a place in it: places stay below 2^48.
     keys = (runs[:, 0] << 48) + runs[:, 1]

@@ -6,8 +6,9 @@ Each job takes ``(spark, tables_dir)`` and reads the tables it names there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orbitflow.llm import mixing, packing, quality, simhash, token_files, toxicity
+from orbitflow.llm import binary_codes, mixing, packing, quality, simhash, token_files, top_scores, toxicity
 from orbitflow.llm.tokens import default_tokenizer
 from orbitflow.session import new_work_dir
 
@@ -16,6 +17,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's links to near-duplicates of its label, and its group."""
+    return binary_codes.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def best_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors most like every fiftieth vector."""
+    return top_scores.top_scores(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near-duplicates."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orbitflow.llm.common import spare_name, stored
 from orbitflow.llm.components import components
-from orbitflow.llm.units import comparison_units, in_units
+from orbitflow.llm.units import comparison_units, dealt_out, in_units, joining_links
 
 BITS = 64
 
@@ -69,17 +69,11 @@ def _close_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.
     """Links that join the close fingerprints of each unit, as few as possible."""
     for unit in in_units(batches):
         prints = unit.column("fingerprint").to_numpy().view(np.uint64)
-        root = np.arange(len(prints))
-        found: list[tuple[int, int]] = []
-        for a, others in unit.pairs():
-            near = others[np.bitwise_count(prints[others] ^ prints[a]) <= radius]
-            # One link to each group that this fingerprint touches is enough.
-            for b in near[np.unique(root[near], return_index=True)[1]]:
-                if root[a] != root[b]:
-                    found.append((a, b))
-                    root[root == root[b]] = root[a]
-        if found:
-            ends = prints.view(np.int64)[np.array(found)]
+        rows, others = unit.sides()
+        near = np.bitwise_count(prints[rows][:, None] ^ prints[others]) <= radius
+        a, b = np.nonzero(np.triu(near, 1) if rows is others else near)
+        if len(a):
+            ends = prints.view(np.int64)[joining_links(rows[a], others[b], len(prints))]
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
 
@@ -97,7 +91,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
     masks = F.array(*[F.lit(m - (1 << BITS) if m >> 63 else m) for m in covering_masks(radius)])
     rows = distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
     rows = rows.select("fingerprint", F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"))
-    links = comparison_units(rows, "bucket", "fingerprint").mapInArrow(
+    links = dealt_out(comparison_units(rows, "bucket", "fingerprint")).mapInArrow(
         lambda batches: _close_links(batches, radius), "a long, b long"
     )
     groups = components(links)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept with their ids in each Python worker, and the longest such word in
@@ -33,13 +33,18 @@ class WordEncoder(dict):
         super().__init__({b"": b""})
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
         # Letters and the punctuation after them are always encoded apart.
         core = word.rstrip(PUNCTUATION)
         if core != word and core[-1:].isalnum():
             return self[core] + self[word[len(core) :]]
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha() and word.islower():  # only ASCII letters: nothing to normalise or split
+            found = [token.id for token in self.merge(word.decode())]
+        else:
+            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
         if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED:
             self[word] = ids
         return ids

@@ -22,11 +22,11 @@ BLOCK = 512
 
 
 def comparison_units(rows: DataFrame, bucket: str, member: str, block: int = BLOCK) -> DataFrame:
-    """Deals ``rows`` out so that each partition holds whole units.
+    """The rows of each unit; ``dealt_out`` then brings them together.
 
     ``bucket`` is a long; ``member`` tells a bucket's rows apart. Adds ``unit``
     and ``side``: rows on side 0 are compared with those on side 1, or in a
-    unit without sides (null) all with each other.
+    unit without sides (-1) all with each other.
     """
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / block).cast("int")
@@ -35,18 +35,21 @@ def comparison_units(rows: DataFrame, bucket: str, member: str, block: int = BLO
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(
             F.xxhash64(F.col(bucket), F.least("own", other), F.greatest("own", other)).alias("unit"),
-            F.when(F.col("own") < other, 0).when(F.col("own") > other, 1).cast("byte").alias("side"),
+            F.when(F.col("own") < other, 0).when(F.col("own") > other, 1).otherwise(-1).alias("side"),
         ),
     )
     return (
         rows.join(sizes, bucket)
         .withColumns({"blocks": blocks, "own": own})
         .select(*rows.columns, F.inline(meet))
-        .repartition("unit")
-        .sortWithinPartitions("unit")
     )
 
 
+def dealt_out(units: DataFrame) -> DataFrame:
+    """Brings the rows of each unit together, one after the other."""
+    return units.repartition("unit").sortWithinPartitions("unit")
+
+
 class Unit:
     """The rows of one unit."""
 
@@ -57,18 +60,31 @@ class Unit:
     def column(self, name: str) -> pa.ChunkedArray:
         return self.table.column(name)
 
-    def pairs(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row with the rows it has to be compared with, no pair twice."""
-        ones = np.flatnonzero(self.side == 1)
-        for a in range(len(self.side)):
-            if np.isnan(self.side[a]):
-                if a + 1 < len(self.side):
-                    yield a, np.arange(a + 1, len(self.side))
-            elif self.side[a] == 0:
-                yield a, ones
+    def sides(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows to compare with each other; twice the same array where
+        all rows of the unit are to be compared."""
+        if self.side[0] < 0:
+            every = np.arange(len(self.side))
+            return every, every
+        return np.flatnonzero(self.side == 0), np.flatnonzero(self.side == 1)
 
 
 def in_units(batches: Iterator[pa.RecordBatch]) -> Iterator[Unit]:
     for table in sorted_groups(batches, "unit"):
         if table.num_rows > 1:
             yield Unit(table)
+
+
+def joining_links(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """The links among ``(a[i], b[i])`` that are needed to hold together what
+    all of them do: fewer than ``size``, the number of rows."""
+    root, found = np.arange(size), []
+    order = np.argsort(a, kind="stable")
+    starts = np.flatnonzero(np.diff(a[order], prepend=-1))
+    for at, row in enumerate(a[order][starts]):
+        others = b[order][starts[at] : starts[at + 1] if at + 1 < len(starts) else None]
+        groups, first = np.unique(root[others], return_index=True)
+        new = groups != root[row]
+        found += [(row, other) for other in others[first[new]]]
+        root[np.isin(root, groups[new])] = root[row]
+    return np.array(found, np.int64).reshape(-1, 2)
