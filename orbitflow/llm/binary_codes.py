@@ -56,8 +56,7 @@ def learn_rotation(sample: np.ndarray, seed: int = 5, passes: int = 30) -> Rotat
     start, to the main directions of ``sample``."""
     sample = unit_length(sample)
     size, bits = sample.shape[1], TABLES * KEY_BITS
-    _, _, main = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=True)
-    main = main[: min(size, 64)].T
+    main = np.linalg.eigh(np.cov(sample, rowvar=False, bias=True).reshape(size, size))[1][:, ::-1][:, :64]
     flat, rng, found = sample @ main, np.random.default_rng(seed), []
     while sum(f.shape[1] for f in found) < bits:
         turn = np.linalg.qr(rng.normal(size=(main.shape[1],) * 2))[0]
