@@ -45,7 +45,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: i
         encode = encoder(definition).encode
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
                 data = encode(text.as_py()) + end
                 for number, at in enumerate(range(0, len(data), 4 * length)):
                     part = data[at : at + 4 * length]

@@ -10,19 +10,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from orbitflow.llm.common import fold, schema_with, spare_name, stored
+from orbitflow.llm.common import fold, schema_with, spare_name
+from orbitflow.llm.rules import RuleModel, fit_rules
+from orbitflow.llm.vectors import matrix
 
 STATISTICS = (
     "words", "word_bytes", "distinct_words", "top_word", "capitals", "symbols", "doubled_symbols", "bars",
@@ -78,75 +75,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).drop("id")
 
 
-@dataclass(frozen=True)
-class Rule:
-    """Holds where every condition (statistic, is above, threshold) holds."""
-
-    conditions: tuple[tuple[int, bool, float], ...]
-
-    def column(self, statistics: str) -> Column:
-        value = lambda k: F.col(f"`{statistics}`")[k]
-        return reduce(and_, [value(k) > t if above else value(k) <= t for k, above, t in self.conditions])
-
-    def __str__(self) -> str:
-        return " and ".join(f"{STATISTICS[k]} {'>' if above else '<='} {t:.4g}" for k, above, t in self.conditions)
-
-
-def tree_rules(description: str) -> list[Rule]:
-    """The paths of a decision tree, inner nodes included, from the text that
-    Spark describes it with."""
-    path: list[tuple[int, tuple[int, bool, float]]] = []
-    rules = []
-    for line in description.splitlines():
-        found = re.match(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line)
-        if found:
-            depth = len(found[1])
-            path = [(d, c) for d, c in path if d < depth] + [(depth, (int(found[2]), found[3] == ">", float(found[4])))]
-            rules.append(Rule(tuple(sorted({c for _, c in path}))))
-    return rules
-
-
-@dataclass(frozen=True)
-class RuleModel:
-    """A logistic model over rules: its score is a column expression."""
-
-    intercept: float
-    weights: tuple[tuple[Rule, float], ...]
-
-    def score(self, statistics: str) -> Column:
-        total = F.lit(self.intercept)
-        for rule, weight in self.weights:
-            total = total + F.when(rule.column(statistics), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
-
-
-def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.003, seed: int = 7) -> RuleModel:
-    """Learns rules and weights from ``text`` and ``label`` (0 or 1).
-
-    With labels of one kind only, or none, the model is a constant: the smoothed
-    share of label 1.
-    """
-    measured = stored(with_statistics(sample.select("text", "label"), "stats").drop("text"), "statistics")
-    measured = measured.coalesce(4)  # a bounded number of short rows
-    n, ones = measured.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    if not 0 < ones < n:
-        return RuleModel(float(np.log((ones + 1) / (n - ones + 1))), ())
-    points = measured.select("label", "stats", array_to_vector("stats").alias("features")).cache()
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, minInstancesPerNode=5, subsamplingRate=0.7)
-    rules = sorted({r for tree in forest.fit(points).trees for r in tree_rules(tree.toDebugString)}, key=lambda r: r.conditions)
-    held = F.array(*[r.column("stats").cast("double") for r in rules])
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=50, standardization=False)
-    fitted = lasso.fit(points.select("label", array_to_vector(held).alias("features")))
-    points.unpersist()
-    weights = tuple((r, float(w)) for r, w in zip(rules, fitted.coefficients.toArray(), strict=True) if abs(w) > 1e-6)
-    return RuleModel(float(fitted.intercept), weights)
+def learn_quality(sample: DataFrame) -> RuleModel:
+    """Learns rules from ``text`` and ``label`` (0 or 1) of a bounded sample."""
+    rows = with_statistics(sample.select("text", "label"), "stats").select("stats", "label").toArrow()
+    return fit_rules(matrix(rows.column(0)).reshape(rows.num_rows, -1), rows.column(1).to_numpy())
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, label: str = "quality") -> DataFrame:
     """Per document: ``doc_id``, ``held_out`` (no label of it was learned
     from), ``score`` from 0 to 1, and ``predicted``, 1 where the score reaches
     ``threshold``. Null texts count as empty ones."""
-    model = fit_rules(labelled_sample(docs, labels, label))
+    model = learn_quality(labelled_sample(docs, labels, label))
     scored = with_statistics(docs.select("doc_id", "text"), "stats").select("doc_id", model.score("stats").alias("score"))
     return scored.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
@@ -155,6 +94,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, la
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose quality score reaches ``threshold``."""
-    model = fit_rules(labelled_sample(docs, labels, "quality"))
+    model = learn_quality(labelled_sample(docs, labels, "quality"))
     name = spare_name(docs.columns, "stats")
     return with_statistics(docs, name).where(model.score(name) >= threshold).drop(name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitflow.llm import binary_codes, mixing, packing, quality, simhash, token_files, top_scores, toxicity
+from orbitflow.llm import binary_codes, mixing, packing, quality, scoring, simhash, token_files, top_scores, toxicity
 from orbitflow.llm.tokens import default_tokenizer
 from orbitflow.session import new_work_dir
 
@@ -58,3 +58,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is to a language model of the corpus."""
+    return scoring.score_texts(_table(spark, tables_dir, "documents"))

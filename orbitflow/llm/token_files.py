@@ -54,7 +54,7 @@ def train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [_narrow(encoder(definition).encode(text.as_py()), width) for text in batch.column(0)]
+            ids = [_narrow(encoder(definition).encode(text.as_py()), width) for text in batch.column(0).cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     samples = [bytes(r.ids) for r in rows.mapInArrow(encode, "ids binary").collect()]
@@ -95,10 +95,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         name, out, at, index = f"{uuid.uuid4().hex}.tokens", None, 0, []
-        press = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary), write_checksum=True)
+        shared = _dictionary(dictionary)
+        if shared:
+            shared.precompute_compress(level=3)  # once, not for every document
+        press = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
         for batch in batches:
             out = out or store.open_output_stream(f"{root}/{name}")
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
                 ids = encoder(definition).encode(text.as_py()) + end
                 frame = press.compress(_narrow(ids, width))
                 out.write(frame)

@@ -49,13 +49,12 @@ class WordEncoder(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text; a null text has none."""
-        return b"".join(map(self.__getitem__, _split(text or "")))
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of a whole text in UTF-8; a null text has none."""
+        return b"".join(map(self.__getitem__, _split(text or b"")))
 
 
-def _split(text: str) -> list[bytes]:
-    data = text.encode("utf-8", "replace")
+def _split(data: bytes) -> list[bytes]:
     # The tokenizer ignores case, so A and a can share an entry, unless the text
     # may hold a special token or a letter that composes with a combining mark.
     if b"<|" not in data and b"\xcc" not in data:
