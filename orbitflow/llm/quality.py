@@ -78,7 +78,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
 def learn_quality(sample: DataFrame) -> RuleModel:
     """Learns rules from ``text`` and ``label`` (0 or 1) of a bounded sample."""
     rows = with_statistics(sample.select("text", "label"), "stats").select("stats", "label").toArrow()
-    return fit_rules(matrix(rows.column(0)).reshape(rows.num_rows, -1), rows.column(1).to_numpy())
+    return fit_rules(matrix(rows.column(0)), rows.column(1).to_numpy())
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, label: str = "quality") -> DataFrame:

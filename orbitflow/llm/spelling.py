@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-ORDERS = (1, 2, 3, 4, 6)
+ORDERS = (1, 2, 3, 5)
 SLOT_BITS = 19
 STEPS = 33
 
@@ -65,14 +65,18 @@ class Mixer:
     counts: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS)))
     followed: np.ndarray | None = None
+    odds: np.ndarray | None = None
+
+    def settle(self) -> None:
+        """Turns the counts into log odds, which are zero only where a context
+        was never seen."""
+        zeros, ones = self.counts[:, ::2], self.counts[:, 1::2]
+        odds = np.log((ones + 0.3) / (zeros + 0.3))
+        self.odds = np.where((zeros + ones > 0) & (odds == 0), 1e-9, odds).astype(np.float32)
 
     def _votes(self, made: Decisions) -> tuple[np.ndarray, np.ndarray]:
-        votes, known = np.empty(made.slots.shape), np.zeros(made.slots.shape[1], np.int64)
-        for k, slots in enumerate(made.slots):
-            zeros, ones = self.counts[k, 2 * slots], self.counts[k, 2 * slots + 1]
-            votes[k] = np.log((ones + 0.3) / (zeros + 0.3))
-            known += zeros + ones > 0
-        return votes, known
+        votes = np.array([odds[slots] for odds, slots in zip(self.odds, made.slots, strict=True)])
+        return votes, np.count_nonzero(votes, axis=0)
 
     def _refined(self, mixed: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         plain = 1 / (1 + np.exp(-mixed))
@@ -86,6 +90,7 @@ class Mixer:
     def learn(self, words: list[bytes], chunk: int = 200, rate: float = 1.0, passes: int = 5) -> None:
         """Learns weights, then the last table, from words that ``counts`` do
         not hold yet, and at last adds them to ``counts``."""
+        self.settle()
         parts = [decisions(words[at : at + chunk]) for at in range(0, len(words), chunk)]
         for number in range(passes):
             for made in parts:
@@ -104,6 +109,7 @@ class Mixer:
         self.followed = followed
         for made in parts:
             add_counts(self.counts, made)
+        self.settle()
 
     def log_probability(self, words: list[bytes]) -> np.ndarray:
         """The natural logarithm of each word's probability."""
