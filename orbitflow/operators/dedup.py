@@ -38,14 +38,14 @@ def merge_new_records(spark: SparkSession, landed: DataFrame, table: str) -> Non
     """
     incoming = unique_records(landed)
     if path_exists(spark, table):
-        known = spark.read.parquet(table).select(*RECORD_KEY)
+        known = spark.read.schema(LANDED_SCHEMA).parquet(table).select(*RECORD_KEY)
         incoming = incoming.join(known, list(RECORD_KEY), "left_anti")
     incoming.write.mode("append").partitionBy("topic").parquet(table)
 
 
 def read_unique_records(spark: SparkSession, table: str) -> DataFrame:
     """The table kept by :func:`merge_new_records`, in landed column order."""
-    return spark.read.parquet(table).select(*[f.name for f in LANDED_SCHEMA.fields])
+    return spark.read.schema(LANDED_SCHEMA).parquet(table).select(*[f.name for f in LANDED_SCHEMA.fields])
 
 
 def _row_digest(df: DataFrame) -> F.Column:

@@ -14,184 +14,113 @@ from pyspark.sql import types as T
 
 from orbitflow.operators import batches
 from orbitflow.operators.decode import unpack_hits
+from orbitflow.operators.trigger import trigger_candidates
 from orbitflow.plans.tables import detector_records, table_path
 from orbitflow.session import new_work_dir
 from orbitflow.sources.topic import read_topic_stream
 from orbitflow.streaming import runner, windows
-from orbitflow.streaming.monitor import DetectorMonitor, MonitorSinks, unique_stream_records
+from orbitflow.streaming.monitor import batch_hit_counts, documents_from_counts
+from orbitflow.streaming.partials import PartialResults, summed
 
-LATENESS = "10 minutes"
+# Files of the landed topic that one micro-batch takes at most.
+FILES_PER_BATCH = 64
 
 
-def detector_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detector_stream(
+    spark: SparkSession, tables_dir: str, glob: str = "daq_messages.parquet", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The landed detector topic of the folder, read as a stream."""
-    return read_topic_stream(spark, landed_path=tables_dir, options={"pathGlobFilter": "daq_messages.parquet"})
+    options = {"pathGlobFilter": glob, "maxFilesPerTrigger": str(files_per_batch)}
+    return read_topic_stream(spark, landed_path=tables_dir, options=options)
 
 
-def _partitions(spark: SparkSession, tables_dir: str) -> int:
-    return runner.state_partitions(spark, table_path(tables_dir, "daq_messages"))
-
-
-def run_monitor(spark: SparkSession, tables_dir: str, dedupe: bool = False, work: str | None = None) -> DetectorMonitor:
-    work = work or new_work_dir(spark, "monitor")
-    sinks = MonitorSinks(f"{work}/occupancy", f"{work}/event", f"{work}/quarantine")
-    monitor = DetectorMonitor(sinks, f"{work}/checkpoint", LATENESS, dedupe, _partitions(spark, tables_dir))
-    docs_query, quarantine_query = monitor.start(detector_stream(spark, tables_dir))
-    runner.run_to_end(docs_query)
-    runner.run_to_end(quarantine_query)
-    monitor.complete(spark, docs_query, detector_records(spark, tables_dir))
-    return monitor
+def monitor_documents(records: DataFrame, work: str, dedupe: bool = False) -> DataFrame:
+    """(batch_start, doc, value): each batch's documents over all records of
+    the stream, kept right when records arrive late."""
+    counts = summed(PartialResults(work, batch_hit_counts).run(records), "_n")
+    occupancy, event = documents_from_counts(counts, dedupe)
+    return occupancy.select("batch_start", F.lit("occupancy").alias("doc"), "value").unionByName(
+        event.select("batch_start", F.lit("event").alias("doc"), "value")
+    )
 
 
 def detector_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch, the occupancy document and, when triggered, the event document."""
-    return run_monitor(spark, tables_dir).published(spark)
+    return monitor_documents(detector_stream(spark, tables_dir), new_work_dir(spark, "monitor"))
 
 
 def stream_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = run_monitor(spark, tables_dir).published(spark)
+    docs = monitor_documents(detector_stream(spark, tables_dir), new_work_dir(spark, "stream-occupancy"))
     return docs.where(F.col("doc") == "occupancy").select("batch_start", "value")
 
 
 def stream_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = run_monitor(spark, tables_dir).published(spark)
+    docs = monitor_documents(detector_stream(spark, tables_dir), new_work_dir(spark, "stream-events"))
     return docs.where(F.col("doc") == "event").select("batch_start", "value")
 
 
 def stream_events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = run_monitor(spark, tables_dir, dedupe=True).published(spark)
+    docs = monitor_documents(detector_stream(spark, tables_dir), new_work_dir(spark, "stream-events"), dedupe=True)
     return docs.where(F.col("doc") == "event").select("batch_start", "value")
 
 
+def batch_totals(records: DataFrame, work: str) -> DataFrame:
+    parts = PartialResults(work, windows.batch_summary).run(records)
+    return windows.finalize_batch_summary(summed(parts, "messages", "invalid"))
+
+
 def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages, invalid ones and hits of every 500 ms batch of the stream."""
-    work = new_work_dir(spark, "micro-batches")
-    stream = windows.batch_summary(unique_stream_records(detector_stream(spark, tables_dir), LATENESS))
-    return windows.run_bounded_event_time(
-        spark,
-        stream,
-        windows.finalize_batch_summary,
-        batches.micro_batches,
-        detector_records(spark, tables_dir),
-        windows.recent_records(500),
-        ["batch_start"],
-        f"{work}/out",
-        f"{work}/checkpoint",
-        _partitions(spark, tables_dir),
-    )
+    return batch_totals(detector_stream(spark, tables_dir), new_work_dir(spark, "micro-batches"))
+
+
+def unique_topic_records(records: DataFrame, work: str) -> DataFrame:
+    return PartialResults(work, lambda new: new.select("partition", "offset", "timestamp", "value")).run(records)
 
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record of the detector topic once, as delivered by the stream."""
-    work = new_work_dir(spark, "topic-source")
-    stream = unique_stream_records(detector_stream(spark, tables_dir), LATENESS).select(
-        "partition", "offset", "timestamp", "value"
-    )
-    query = runner.start(
-        stream,
-        lambda df, bid: runner.write_batch(df, f"{work}/out", bid),
-        f"{work}/checkpoint",
-        partitions=_partitions(spark, tables_dir),
-    )
-    runner.run_to_end(query)
-    schema = T.StructType(
-        [
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("timestamp", T.TimestampType()),
-            T.StructField("value", T.BinaryType()),
-        ]
-    )
-    return runner.read_published(spark, f"{work}/out", schema)
+    return unique_topic_records(detector_stream(spark, tables_dir), new_work_dir(spark, "topic-source"))
+
+
+def window_totals(records: DataFrame, work: str) -> DataFrame:
+    parts = PartialResults(work, windows.windowed_hit_counts).run(records)
+    return windows.finalize_windowed(summed(parts, "COUNT"))
 
 
 def windowed_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occupancy per one-minute window of record time."""
-    work = new_work_dir(spark, "windowed-occupancy")
-    stream = windows.windowed_hit_counts(unique_stream_records(detector_stream(spark, tables_dir), LATENESS))
-
-    def twin(records: DataFrame) -> DataFrame:
-        return windows.finalize_windowed(windows.windowed_hit_counts(records))
-
-    return windows.run_bounded_event_time(
-        spark,
-        stream,
-        windows.finalize_windowed,
-        twin,
-        detector_records(spark, tables_dir),
-        windows.recent_records(60_000),
-        ["window_start", "FPGA", "TDC_CHANNEL"],
-        f"{work}/out",
-        f"{work}/checkpoint",
-        _partitions(spark, tables_dir),
-    )
+    return window_totals(detector_stream(spark, tables_dir), new_work_dir(spark, "windowed-occupancy"))
+
+
+def running_totals(records: DataFrame, work: str) -> DataFrame:
+    return summed(PartialResults(work, windows.running_occupancy).run(records), "COUNT")
 
 
 def cumulative_occupancy_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running occupancy kept in checkpointed state across the whole stream."""
-    work = new_work_dir(spark, "running-occupancy")
-    stream = windows.running_occupancy(unique_stream_records(detector_stream(spark, tables_dir), LATENESS))
+    """Running occupancy across the whole stream."""
+    return running_totals(detector_stream(spark, tables_dir), new_work_dir(spark, "running-occupancy"))
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        runner.write_batch(df.withColumn("_batch", F.lit(batch_id).cast("long")), f"{work}/out", batch_id)
 
-    query = runner.start(
-        stream, publish, f"{work}/checkpoint", output_mode="update", partitions=_partitions(spark, tables_dir)
-    )
-    runner.run_to_end(query)
-    schema = T.StructType(
-        [
-            T.StructField("FPGA", T.LongType()),
-            T.StructField("TDC_CHANNEL", T.LongType()),
-            T.StructField("COUNT", T.LongType()),
-            T.StructField("_batch", T.LongType()),
-        ]
-    )
-    return windows.latest_totals(runner.read_published(spark, f"{work}/out", schema))
+def trigger_rates(records: DataFrame, work: str) -> DataFrame:
+    parts = PartialResults(work, windows.sliding_trigger_counts).run(records)
+    return windows.finalize_sliding(summed(parts, "_n"))
 
 
 def sliding_trigger_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trigger hits and triggered orbits per sliding one-minute window."""
-    work = new_work_dir(spark, "sliding-trigger-rate")
-    stream = windows.sliding_trigger_counts(unique_stream_records(detector_stream(spark, tables_dir), LATENESS))
-
-    def twin(records: DataFrame) -> DataFrame:
-        return windows.finalize_sliding(windows.sliding_trigger_counts(records))
-
-    return windows.run_bounded_event_time(
-        spark,
-        stream,
-        windows.finalize_sliding,
-        twin,
-        detector_records(spark, tables_dir),
-        windows.recent_records(60_000),
-        ["window_start"],
-        f"{work}/out",
-        f"{work}/checkpoint",
-        _partitions(spark, tables_dir),
-    )
+    return trigger_rates(detector_stream(spark, tables_dir), new_work_dir(spark, "sliding-trigger-rate"))
+
+
+def built_events(records: DataFrame, work: str) -> DataFrame:
+    """Events across batches from the few hits whose orbit could be triggered."""
+    candidates = PartialResults(work, lambda new: trigger_candidates(unpack_hits(new, keep=("timestamp",))))
+    return windows.orbit_events_within(candidates.run(records))
 
 
 def stream_event_building(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per triggered orbit across batches, within 10 s of its first trigger."""
-    work = new_work_dir(spark, "event-building")
-    stream = windows.events_across_batches(unique_stream_records(detector_stream(spark, tables_dir), LATENESS))
-
-    def twin(records: DataFrame) -> DataFrame:
-        return windows.orbit_events_within(unpack_hits(records, keep=("timestamp",)))
-
-    return windows.run_bounded_event_time(
-        spark,
-        stream,
-        lambda df: df,
-        twin,
-        detector_records(spark, tables_dir),
-        lambda df, mark_ms: df,
-        ["ORBIT_CNT"],
-        f"{work}/out",
-        f"{work}/checkpoint",
-        _partitions(spark, tables_dir),
-    )
+    return built_events(detector_stream(spark, tables_dir), new_work_dir(spark, "event-building"))
 
 
 def stream_replay(spark: SparkSession, tables_dir: str, iterations: int = 2, rows_per_batch: int = 1000) -> DataFrame:
