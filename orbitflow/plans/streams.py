@@ -10,12 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orbitflow.operators import batches
 from orbitflow.operators.decode import unpack_hits
 from orbitflow.operators.trigger import trigger_candidates
-from orbitflow.plans.tables import detector_records, table_path
 from orbitflow.session import new_work_dir
 from orbitflow.sources.topic import read_topic_stream
 from orbitflow.streaming import runner, windows
