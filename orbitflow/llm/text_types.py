@@ -1,0 +1,84 @@
+"""Finds the kinds of text in a corpus, such as its languages, without labels.
+
+Texts of a kind share their frequent words. A mixture model over which marker
+words a text holds is fitted to a bounded sample of texts; every text of the
+corpus then belongs to the kind that explains its markers best.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orbitflow.llm.common import stored
+
+TYPES = 5
+MARKERS = 500
+# About as many texts, chosen by the hash of their ids, as the kinds are learned from.
+SAMPLE_TEXTS = 3000
+
+
+@dataclass
+class TextTypes:
+    """``weights`` has a row for each marker and a column for each kind."""
+
+    markers: dict[bytes, int]
+    weights: np.ndarray
+    shares: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.known = frozenset(self.markers)
+
+    def of(self, words: list[bytes]) -> int:
+        held = [self.markers[w] for w in self.known.intersection(words)]
+        return int(np.argmax(self.weights[held].sum(axis=0) + np.log(self.shares)))
+
+
+def fit_mixture(held: np.ndarray, types: int = TYPES, starts: int = 6, passes: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Log chances of markers per kind, and the kinds' shares, for texts whose
+    markers are the rows of ``held``. The likeliest of several starts."""
+    rng, best = np.random.default_rng(seed), (-np.inf, np.zeros((held.shape[1], types)), np.full(types, 1 / types))
+    for _ in range(starts if held.size else 0):
+        chances = held[rng.choice(len(held), types)].T + 0.1
+        shares = np.full(types, 1 / types)
+        for _ in range(passes):
+            weights = np.log(chances / chances.sum(axis=0))
+            joint = held @ weights + np.log(shares)
+            top = joint.max(axis=1, keepdims=True)
+            total = top + np.log(np.exp(joint - top).sum(axis=1, keepdims=True))
+            of = np.exp(joint - total)
+            if total.sum() > best[0]:
+                best = (total.sum(), weights, shares)
+            chances, shares = held.T @ of + 0.1, (of.sum(axis=0) + 1) / (len(held) + types)
+    return best[1], best[2]
+
+
+def learn_types(docs: DataFrame, split) -> TextTypes:
+    """Learns the kinds of text in ``docs (doc_id, text)``; ``split`` gives a
+    text's words. Without texts, all kinds are alike."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= int(share * (1 << 30))
+    sample = stored(docs.where(chosen).select("text").limit(2 * SAMPLE_TEXTS), "sample-texts")
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(list(set(split(text.as_py()))), pa.binary())], ["word"])
+
+    frequent = sample.mapInArrow(distinct, "word binary").groupBy("word").count().orderBy(F.desc("count"), "word").limit(MARKERS)
+    markers = {bytes(row.word): k for k, row in enumerate(frequent.collect())}
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = np.zeros((batch.num_rows, len(markers)), bool)
+            for k, text in enumerate(batch.column(0)):
+                held[k, [markers[w] for w in markers.keys() & set(split(text.as_py()))]] = True
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(h).tobytes() for h in held], pa.binary())], ["held"])
+
+    rows = [np.unpackbits(np.frombuffer(r.held, np.uint8))[: len(markers)] for r in sample.mapInArrow(mark, "held binary").collect()]
+    return TextTypes(markers, *fit_mixture(np.array(rows, float).reshape(len(rows), len(markers))))

@@ -211,3 +211,16 @@ def test_tool_calls_are_linked_and_checked(spark):
         "lost": (None, ["result without call"]),
     }
     assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
+
+
+def test_text_types_tell_vocabularies_apart():
+    from orbitflow.llm.text_types import TextTypes, fit_mixture
+
+    rng = np.random.default_rng(1)
+    first = np.arange(60) < 40
+    held = np.where(first[:, None] == (np.arange(20) < 10), rng.random((60, 20)) < 0.6, False).astype(float)
+    markers = {b"%d" % k: k for k in range(20)}
+    types = TextTypes(markers, *fit_mixture(held, types=2))
+    kinds = [types.of([b"%d" % k for k in np.flatnonzero(row)]) for row in held]
+    assert len(set(kinds[:40])) == len(set(kinds[40:])) == 1 and kinds[0] != kinds[-1]
+    assert TextTypes({}, *fit_mixture(np.zeros((0, 0)))).of([b"new"]) == 0
