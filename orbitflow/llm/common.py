@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,26 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in shorter batches, so that what a task makes of one
+    batch, and what Spark reads back at once, stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+_prepared: dict[object, object] = {}
+
+
+def prepared(key: object, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept in this Python worker from task to task.
+    Spark uses a worker for many jobs: only the last thing prepared stays."""
+    if key not in _prepared:
+        _prepared.clear()
+        _prepared[key] = make()
+    return _prepared[key]
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cuts a partition sorted by ``key`` (never null) into one table per key.
     Holds one batch and the group that is still open."""

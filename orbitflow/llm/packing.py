@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitflow.llm.common import stored
+from orbitflow.llm.common import small_batches, stored
 from orbitflow.llm.tokens import encoder, read_definition
 
 # Lengths are grouped into this many classes for the fit.
@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
-        for batch in batches:
+        for batch in small_batches(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
                 data = encode(text.as_py()) + end

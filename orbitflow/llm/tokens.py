@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import functools
 import os
 from array import array
 
 from tokenizers import Tokenizer
 
+from orbitflow.llm.common import prepared
+
 # Words kept with their ids in each Python worker, and the longest such word in
 # bytes: about 200 MB at most. Once full, new words are encoded anew each time.
 CACHED_WORDS = 1_000_000
@@ -62,10 +63,9 @@ def _split(data: bytes) -> list[bytes]:
     return data.replace(b"\n", b" ").split(b" ")
 
 
-@functools.cache
 def encoder(definition: str) -> WordEncoder:
     """One encoder for each Python worker, kept from task to task."""
-    return WordEncoder(definition)
+    return prepared(definition, lambda: WordEncoder(definition))
 
 
 def read_definition(path: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from orbitflow.llm.common import fold, schema_with, spare_name, stored
+from orbitflow.llm.common import fold, prepared, schema_with, small_batches, spare_name, stored
 from orbitflow.llm.quality import labelled_sample
 
 # Common English insults.
@@ -187,8 +187,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame
     at, patterns, weights = docs.columns.index("text"), model.patterns, model.weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        voters = Voters(patterns)
-        for batch in batches:
+        voters = prepared(tuple(patterns), lambda: Voters(patterns))
+        for batch in small_batches(batches):
             totals = [voters.votes(text.as_py()) @ weights[:-1] + weights[-1] for text in batch.column(at)]
             scores = pa.array(1 / (1 + np.exp(-np.array(totals, float))))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, name])
