@@ -114,3 +114,23 @@ def lost_event_hits(
     local = trigger_counts(candidates, by, channel, prescale).select(*by, "ORBIT_CNT")
     lost = candidates.join(anywhere, "ORBIT_CNT", "left_semi").join(local, [*by, "ORBIT_CNT"], "left_anti")
     return lost.select(*hits.columns)
+
+
+def trigger_time_box(hits: DataFrame, channel: int = TRIGGER_CHANNEL, prescale: int = TRIGGER_PRESCALE) -> DataFrame:
+    """Per board, how many hits lie ``bx_delta`` bunch crossings from a trigger
+    hit of their orbit (negative: before it). Trigger hits aren't counted as hits.
+
+    Both sides are counted per orbit and bunch crossing before they are joined,
+    so a crowded orbit joins a few thousand counts, not its hits.
+    """
+    candidates = trigger_candidates(hits, prescale)
+    counted = candidates.groupBy("ORBIT_CNT", "FPGA", "BX_COUNTER", is_trigger(channel, prescale).alias("_trigger")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    triggers = counted.where("_trigger").groupBy("ORBIT_CNT", F.col("BX_COUNTER").alias("_bx")).agg(F.sum("_n").alias("_k"))
+    return (
+        counted.where("NOT _trigger")
+        .join(triggers, "ORBIT_CNT")
+        .groupBy("FPGA", (F.col("BX_COUNTER") - F.col("_bx")).alias("bx_delta"))
+        .agg(F.sum(F.col("_n") * F.col("_k")).alias("pairs"))
+    )

@@ -180,3 +180,12 @@ def trigger_rate_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("trigger_hits", F.lit(0).cast("long")).alias("trigger_hits"),
         F.coalesce("triggered_orbits", F.lit(0).cast("long")).alias("triggered_orbits"),
     )
+
+
+def trigger_time_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time of hits relative to their trigger, board by board, from which drift
+    times are calibrated. Padding words are left out."""
+    from orbitflow.functions.words import hit_columns
+
+    words = detector_words(spark, tables_dir, keep=()).where(F.col("word") != 0)
+    return trigger.trigger_time_box(words.select(*hit_columns("word")))

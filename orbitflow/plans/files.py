@@ -109,3 +109,9 @@ def _paced(df: DataFrame, delay_ms: int) -> DataFrame:
                 yield pdf.iloc[i : i + 1]
 
     return df.mapInPandas(pace, df.schema)
+
+
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each recorded run is fit for analysis: files, copies, rejected
+    files, records, hits, channels and triggered orbits."""
+    return file_ops.run_report(run_files(spark, tables_dir))

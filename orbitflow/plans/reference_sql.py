@@ -317,7 +317,32 @@ COMMIT_REWINDS_SQL = """SELECT group_id, topic, "partition", commit_time, commit
           FROM (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM commits) c)
         WHERE committed_offset < previous_high"""
 
+BATCH_LATENCY_SQL = """SELECT DISTINCT run_id, batch_id, trigger_start, input_rows, add_batch_ms AS processing_ms, trigger_ms,
+        500 - trigger_ms AS margin_ms, trigger_ms > 500 AS late FROM monitor_progress WHERE add_batch_ms IS NOT NULL"""
+
+TRIGGER_TIME_BOX_SQL = """SELECT h.FPGA, h.BX_COUNTER - t.BX_COUNTER AS bx_delta, count(*)::BIGINT AS pairs
+        FROM hits h JOIN triggers t USING (ORBIT_CNT)
+        WHERE h.word <> 0 AND NOT (h.TDC_CHANNEL = 139 AND h.ORBIT_CNT % 10000 = 0) GROUP BY ALL"""
+
+RUN_REPORT_SQL = """SELECT run, f.files, f.copies, f.rejected, f.records, coalesce(h.hits, 0) AS hits, coalesce(h.channels, 0) AS channels,
+        h.first_orbit, h.last_orbit, coalesce(h.triggered_orbits, 0) AS triggered_orbits FROM (
+          SELECT coalesce(string_split(path, '/')[-2], '') AS run, count(*)::BIGINT AS files, count_if(copy)::BIGINT AS copies,
+                 count_if(NOT copy AND length % 1024 > 0)::BIGINT AS rejected,
+                 coalesce(sum(length // 1024) FILTER (WHERE NOT copy AND length % 1024 = 0), 0)::BIGINT AS records
+          FROM (SELECT path, length, length > 0 AND path > min(path) OVER (PARTITION BY content) AS copy FROM raw_files) GROUP BY ALL) f
+        LEFT JOIN (
+          SELECT string_split(path, '/')[-2] AS run, count(*)::BIGINT AS hits, count(DISTINCT (FPGA, TDC_CHANNEL))::BIGINT AS channels,
+                 min(ORBIT_CNT) AS first_orbit, max(ORBIT_CNT) AS last_orbit,
+                 count(DISTINCT ORBIT_CNT) FILTER (WHERE TDC_CHANNEL = 139 AND ORBIT_CNT % 10000 = 0)::BIGINT AS triggered_orbits
+          FROM file_hits
+          WHERE (HEAD, FPGA, TDC_CHANNEL, ORBIT_CNT, BX_COUNTER, TDC_MEANS) <> (0, 0, 1, 0, 0, -1)
+            AND path NOT IN (SELECT path FROM (SELECT path, min(path) OVER (PARTITION BY content) AS original FROM raw_files) WHERE path <> original)
+          GROUP BY ALL) h USING (run)"""
+
 QUERY_BODIES_SQL = {
+    "batch_latency": BATCH_LATENCY_SQL,
+    "trigger_time_box": TRIGGER_TIME_BOX_SQL,
+    "run_report": RUN_REPORT_SQL,
     "unpack_hits": UNPACK_HITS_SQL,
     "message_words": MESSAGE_WORDS_SQL,
     "bit_fields": BIT_FIELDS_SQL,

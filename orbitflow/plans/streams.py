@@ -142,3 +142,12 @@ def raw_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_run_file_table_stream(spark, tables_dir, glob="raw_files.parquet")
     runner.run_to_end(cutting.start(files))
     return cutting.records(spark)
+
+
+def batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each micro-batch of the live monitor kept within its interval."""
+    from orbitflow.plans.tables import table_path
+    from orbitflow.streaming import progress
+
+    reports = spark.read.schema(progress.PROGRESS_SCHEMA).parquet(table_path(tables_dir, "monitor_progress"))
+    return progress.batch_latency(reports)

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("daq_messages", "raw_files", "consumer_commits")
+TABLES = ("daq_messages", "raw_files", "consumer_commits", "monitor_progress")
 
 
 def data_root() -> str:

@@ -67,6 +67,9 @@ JOBS = {
     "offset_gaps": topic.offset_gaps,
     "commit_rewinds": topic.commit_rewinds,
     "raw_file_replay": files.raw_file_replay,
+    "run_report": files.run_report,
+    "trigger_time_box": detector.trigger_time_box,
+    "batch_latency": streams.batch_latency,
 }
 
 # Streaming jobs run to the end of the stored table, then compare.
