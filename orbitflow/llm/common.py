@@ -63,6 +63,11 @@ def prepared(key: object, make: Callable[[], Any]) -> Any:
     return _prepared[key]
 
 
+def release_prepared() -> None:
+    """Frees what an earlier job prepared in this Python worker."""
+    _prepared.clear()
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cuts a partition sorted by ``key`` (never null) into one table per key.
     Holds one batch and the group that is still open."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from orbitflow.llm.common import fold, schema_with, small_batches, spare_name
+from orbitflow.llm.common import fold, release_prepared, schema_with, small_batches, spare_name
 from orbitflow.llm.rules import RuleModel, fit_rules
 from orbitflow.llm.vectors import matrix
 
@@ -57,6 +57,7 @@ def with_statistics(docs: DataFrame, name: str) -> DataFrame:
     at = docs.columns.index("text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_prepared()
         for batch in small_batches(batches):
             found = pa.array([text_statistics(text.as_py()) for text in batch.column(at)], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from orbitflow.llm.common import fold, prepared, schema_with, small_batches, spare_name, stored
+from orbitflow.llm.common import fold, prepared, release_prepared, schema_with, small_batches, spare_name, stored
 from orbitflow.llm.quality import labelled_sample
 
 # Common English insults.
@@ -69,6 +69,7 @@ def find_patterns(sample: DataFrame, least: int = 6, precision: float = 0.8) ->
     only the best stays, as the others say the same again."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_prepared()
         found: dict[tuple[str, int], list[int]] = {}
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
