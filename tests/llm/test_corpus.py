@@ -169,6 +169,21 @@ def test_text_scores_match_plain_counts(spark):
     assert scoring.score_texts(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_word_keeps_the_chance_of_its_spelling(spark):
+    rng = np.random.default_rng(5)
+    often, once = "a" * 12, "a" * 11 + "b"
+    # Made up for the test: random letters, mostly an a.
+    words = {"".join(w) for w in rng.choice(list("abcde"), (6000, 12), p=[0.8, 0.05, 0.05, 0.05, 0.05])} - {often, once}
+    held_out = [k for k in range(100) if zlib.crc32(str(k).encode()) % 7 == 2][:2]
+    texts = [" ".join(sorted(words)[k::100]) for k in range(100)]
+    texts[held_out[0]], texts[held_out[1]] = often, once
+    learned = [k for k in range(100) if zlib.crc32(str(k).encode()) % 7 != 2]
+    for k, word in zip(learned, (often, often, once), strict=False):
+        texts[k] += f" {word}"
+    scores = {r.doc_id: r.score for r in scoring.score_texts(documents(spark, texts)).collect()}
+    assert scores[held_out[0]] > scores[held_out[1]]
+
+
 def test_classifiers_learn_and_survive_odd_input(spark):
     good = "The council met on Tuesday, and its members agreed on a plan for the old harbour number {}."
     # Made up for the test.
