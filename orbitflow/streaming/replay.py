@@ -53,11 +53,11 @@ def replay_stream(
     rows_per_batch: int,
     out: str,
     checkpoint: str,
-    timeout_seconds: float = 600.0,
 ) -> DataFrame:
     """Streams every record ``iterations`` times, ``rows_per_batch`` rows per
     micro-batch, publishing each batch's rows under ``out`` and its size
-    under ``out``/sizes; stops after the last row and returns (batch_id, rows)."""
+    under ``out``/sizes; stops after the last row, however long that takes, and
+    returns (batch_id, rows). An error of the query is raised at once."""
     if rows_per_batch < 1:
         raise ValueError("rows_per_batch must be positive")
     numbered, total = numbered_passes(records, iterations)
@@ -84,7 +84,8 @@ def replay_stream(
         batch = batch.persist()
         try:
             size = batch.count()
-            if size == 0:
+            if size == 0:  # past the last row, when a finished replay starts again
+                done.set()
                 return
             runner.write_batch(
                 batch.select(F.lit(None).cast("binary").alias("key"), "value", "pass"), f"{out}/messages", batch_id
@@ -99,9 +100,10 @@ def replay_stream(
 
     query = runner.start(rows, publish, checkpoint, available_now=False, processing_time="0 seconds")
     try:
-        done.wait(timeout_seconds)
+        while not done.wait(0.2):
+            if not query.isActive and not done.is_set():
+                query.awaitTermination()  # raises what ended the query
+                raise RuntimeError("the replay was stopped before its last row")
     finally:
         query.stop()
-    if not done.is_set():
-        raise TimeoutError("replay did not finish in time")
     return runner.read_published(spark, f"{out}/sizes", sizes_schema)
