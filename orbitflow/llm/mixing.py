@@ -2,8 +2,8 @@
 
 Each document is repeated as often as a Poisson draw says, whose mean is the
 repetition rate its source needs. The draw inverts the distribution at a
-uniform number hashed from the document's key and a seed, so a retried task
-or a second run draws the same. Everything runs as column expressions.
+uniform number hashed from the document's key, source and text and a seed, so a
+retried task or a second run draws the same. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -73,8 +73,9 @@ def mix_sources(
 
     Returns the columns of ``docs`` and ``copy``, the number of the repetition
     from 1 (``copy=None`` leaves it out; an input column of that name is
-    replaced). Rows that agree in ``key`` draw the same count. A null or empty
-    text counts one byte. An empty table gives an empty table.
+    replaced). Rows that agree in ``key``, source and text draw the same count;
+    a null or shared key alone ties no rows together. A null or empty text
+    counts one byte. An empty table gives an empty table.
     """
     rates = repetition_rates(docs, weights, temperature, source)
     draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
@@ -83,23 +84,27 @@ def mix_sources(
     )
     columns = [c for c in docs.columns if copy is None or c.lower() != copy.lower()]
     number, place = (spare_name(columns, n) for n in (copy or "copy", "place"))
+    row = spare_name(docs.columns, "row_hash")
     names = {c: spare_name(docs.columns, f"rate_{c}") for c in rates.columns}
     for old, new in names.items():
         rates = rates.withColumnRenamed(old, new)
-    hashed = [F.col(f"`{c}`") for c in key]
+    # Hashed one by one: a hash of several columns skips nulls.
+    parts = [F.xxhash64(F.col(f"`{c}`")) for c in (*key, source, "text")]
 
     def draw(k: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64(*hashed, F.lit(seed), k), 11) / F.lit(float(1 << 53))
+        uniform = F.shiftrightunsigned(F.xxhash64(F.col(row), F.lit(seed), k), 11) / F.lit(float(1 << 53))
         return F.size(F.filter(F.col(names["sums"]), lambda p: p <= uniform))
 
     times = F.aggregate(F.sequence(F.lit(1), F.col(names["draws"])), F.lit(0), lambda n, k: n + draw(k))
     kept = [F.col(f"`{c}`") for c in columns]
     repeated = (
-        docs.join(rates, F.col(f"`{source}`").eqNullSafe(F.col(names["source"])))
+        docs.withColumn(row, F.xxhash64(*parts))
+        .join(rates, F.col(f"`{source}`").eqNullSafe(F.col(names["source"])))
         .withColumn(names["draws"], times)
         .where(F.col(names["draws"]) > 0)
-        .select(*kept, F.explode(F.sequence(F.lit(1), F.col(names["draws"]))).alias(number))
-        .withColumn(place, F.xxhash64(*hashed, F.lit(seed + 1), F.col(number)))
+        .select(*kept, row, F.explode(F.sequence(F.lit(1), F.col(names["draws"]))).alias(number))
+        .withColumn(place, F.xxhash64(F.col(row), F.lit(seed + 1), F.col(number)))
+        .drop(row)
     )
     shuffled = repeated.repartition(F.col(place)).sortWithinPartitions(place).drop(place)
     return shuffled if copy is not None else shuffled.drop(number)

@@ -121,6 +121,19 @@ def test_mix_reaches_the_weights_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_their_own_id_are_drawn_and_placed_apart(spark):
+    docs = spark.range(6000).selectExpr("IF(id % 2 = 0, NULL, 5L) AS doc_id", "concat('text ', id) AS text", "'one' AS source")
+    mixed = mixing.mix_sources(docs)
+    counts = mixed.groupBy("text").count().toPandas()["count"]
+    assert abs(len(counts) / 6000 - (1 - np.exp(-1))) < 0.03 and abs(counts.sum() / 6000 - 1) < 0.06
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = mixing.mix_sources(docs).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 8 and sizes.max() < 1.3 * sizes.mean()
+
+
 def test_poisson_draws_have_the_right_spread(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", "'t' AS text", "IF(id < 40, 'rare', 'other') AS source")
     counts = mixing.mix_sources(docs, {"rare": 1.0}).groupBy("doc_id").count().toPandas()["count"]
