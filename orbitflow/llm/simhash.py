@@ -17,7 +17,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitflow.llm.common import spare_name, stored
@@ -54,15 +54,24 @@ def covering_masks(radius: int) -> list[int]:
     ]
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long holding the 64 bits) of all rows."""
+def _digest() -> Column:
+    """Tells texts apart; a null text is an empty one."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
+def fingerprints(docs: DataFrame, words: int = 3, digest: bool = False) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (a long holding the 64 bits) of all rows,
+    and on demand the ``digest`` of their texts."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), words) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", "digest"][: len(columns)])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    more = [_digest().alias("digest")] if digest else []
+    schema = "doc_id long, fingerprint long" + (", digest binary" if digest else "")
+    return docs.select(F.col("doc_id").cast("long"), "text", *more).mapInArrow(hashed, schema)
 
 
 def _close_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -77,6 +86,21 @@ def _close_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
 
+def _fingerprint_groups(distinct: DataFrame, radius: int) -> DataFrame:
+    """``distinct``, which has each ``fingerprint`` once, and ``group``, the same
+    for all fingerprints reachable over steps of at most ``radius`` bits."""
+    masks = F.array(*[F.lit(m - (1 << BITS) if m >> 63 else m) for m in covering_masks(radius)])
+    rows = distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
+    rows = rows.select("fingerprint", F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"))
+    links = dealt_out(comparison_units(rows, "bucket", "fingerprint")).mapInArrow(
+        lambda batches: _close_links(batches, radius), "a long, b long"
+    )
+    groups = components(links)
+    return distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("component_id", "fingerprint").alias("group")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``
     (the smallest doc_id reachable over fingerprints that differ in at most
@@ -88,16 +112,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
     prints = stored(fingerprints(docs, words), "fingerprints")
     # Copies share a fingerprint: only distinct ones are compared.
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    masks = F.array(*[F.lit(m - (1 << BITS) if m >> 63 else m) for m in covering_masks(radius)])
-    rows = distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
-    rows = rows.select("fingerprint", F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"))
-    links = dealt_out(comparison_units(rows, "bucket", "fingerprint")).mapInArrow(
-        lambda batches: _close_links(batches, radius), "a long, b long"
-    )
-    groups = components(links)
-    named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component_id", "fingerprint").alias("group")
-    )
+    named = _fingerprint_groups(distinct, radius)
     firsts = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     ids = stored(named.join(firsts, "group").select("fingerprint", "component_id"), "fingerprint-components")
     return prints.join(ids, "fingerprint").select(
@@ -109,13 +124,20 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: that with
-    the smallest doc_id. Rows that share a doc_id count as one document, of
-    which one row stays."""
-    ids = near_duplicates(docs, words, radius).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    other = ids.where("NOT kept OR rows > 1").withColumnRenamed("doc_id", name := spare_name(docs.columns, "other_id"))
-    other = stored(other, "other-rows")
-    same = F.col("doc_id").eqNullSafe(F.col(name))
-    # Only repeated ids, rare or absent, need their rows brought together.
-    repeated = docs.join(other.where("kept").select(name), same, "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(other.select(name), same, "left_anti").unionByName(repeated)
+    """``docs`` with one row of each group of near-duplicates: that with the
+    smallest doc_id, a null one last. Rows are told apart by doc_id and text, so
+    different texts with one doc_id, or with none, are different documents."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
+    prints = stored(fingerprints(docs, words, digest=True), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "distinct-fingerprints")
+    named = stored(_fingerprint_groups(distinct, radius), "fingerprint-groups")
+    firsts = named.groupBy("group").agg(F.min("first").alias("first"))
+    firsts = stored(named.select("fingerprint", "group").join(firsts, "group").select("fingerprint", "first"), "first-rows")
+    rows = prints.join(firsts, "fingerprint").groupBy("doc_id", "digest")
+    rows = rows.agg(F.max(key == F.col("first")).alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1")
+    names = {c: spare_name(docs.columns, f"other_{c}") for c in ("doc_id", "digest")}
+    other = stored(rows.withColumnsRenamed(names), "other-rows")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(names["doc_id"])) & (_digest() == F.col(names["digest"]))
+    # Only repeated rows, rare or absent, need to be brought together.
+    repeated = docs.join(other.where("kept"), same).dropDuplicates([*names.values()]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(other.select(*names.values()), same, "left_anti").unionByName(repeated)

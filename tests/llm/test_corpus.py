@@ -73,6 +73,16 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    words = np.random.default_rng(6).integers(0, 10**6, (12, 40)).astype(str)
+    texts = [" ".join(w) for w in words]
+    rows = [(None, t) for t in texts[:5]] + [(7, t) for t in texts[5:10]] + [(8, texts[5]), (None, texts[10]), (9, texts[10]), (7, texts[11])]
+    docs = spark.createDataFrame(rows + rows[:7], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    expected = [*rows[:10], (9, texts[10]), (7, texts[11])]
+    assert sorted(kept, key=repr) == sorted(expected, key=repr)
+
+
 def test_token_files_round_trip(spark, scratch):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in TEXTS]
