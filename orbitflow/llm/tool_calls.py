@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitflow.llm.common import stored
@@ -67,68 +67,109 @@ def _parsed(text: str | None) -> object:
     return value
 
 
-def _depths(calls: DataFrame) -> DataFrame:
-    """Adds ``depth``, the number of calls that a call builds on, one after the
-    other; null where they form a circle. Each pass doubles the distance looked
-    back, so a chain of a million calls takes twenty."""
-    ids = calls.select("conv_id", "call_id")
-    parents = ids.withColumnRenamed("call_id", "up")
-    steps = calls.select("conv_id", "call_id", F.col("parent_id").alias("up")).join(
-        parents.withColumn("found", F.lit(True)), ["conv_id", "up"], "left"
+def _paired(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """One row for each call with its result, and for each result left over.
+
+    A result belongs to the calls of the latest turn before it that have its
+    identifier, or to the first ones where none is before it; several calls and
+    results are paired in their order. ``use`` numbers an identifier's calls.
+    """
+    keys, order = ["conv_id", "call_id"], ["turn", "side", "call", "result"]
+    events = calls.select(*keys, "turn", F.lit(0).alias("side"), F.struct("turn", "name", "arguments", "parent_id").alias("call"))
+    events = events.unionByName(
+        results.select(*keys, "turn", F.lit(1).alias("side"), F.struct("turn", "content").alias("result")), allowMissingColumns=True
+    )
+    same, called = Window.partitionBy(*keys), F.when(F.col("side") == 0, F.struct("turn"))
+    latest = F.max(called).over(same.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    events = events.select("*", latest.alias("latest"), F.min(called).over(same).alias("first")).select(
+        *keys, *order, F.col("latest").isNull().alias("early"), F.coalesce("latest", "first").alias("asked")
     )
-    steps = stored(
-        steps.select("conv_id", "call_id", F.when(F.col("found"), F.col("up")).alias("up"), F.when(F.col("found"), 1).otherwise(0).cast("long").alias("depth")),
-        "call-depths",
+    events = events.select(
+        "*",
+        F.row_number().over(Window.partitionBy(*keys, "asked", "side").orderBy("early", *order)).alias("number"),
+        F.when(F.col("side") == 0, F.row_number().over(Window.partitionBy(*keys, "side").orderBy(*order))).alias("use"),
     )
+    return events.groupBy(*keys, "asked", "number").agg(*[F.max(c).alias(c) for c in ("call", "result", "use")])
+
+
+def _parents(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``node`` (a call's identifier and use) and ``up``, the node
+    of its parent: the latest use of ``parent_id`` up to the call's turn, or the
+    first where all are later; null where there is none."""
+    node = F.struct("call_id", "use").alias("node")
+    uses = calls.select("conv_id", F.col("call_id").alias("id"), "call.turn", F.lit(1).alias("place"), node, F.col("use").alias("found"))
+    own = F.col("call.parent_id") == F.col("call_id")  # builds on an earlier use of its own identifier
+    wanted = calls.where("call.parent_id IS NOT NULL").select(
+        "conv_id", F.col("call.parent_id").alias("id"), "call.turn", F.when(own, 0).otherwise(2).alias("place"), node, F.lit(None).cast("int").alias("found")
+    )
+    same = Window.partitionBy("conv_id", "id")
+    latest = F.last("found", ignorenulls=True).over(same.orderBy("turn", "place", "found").rowsBetween(Window.unboundedPreceding, 0))
+    found = uses.unionByName(wanted).select("*", F.coalesce(latest, F.min("found").over(same)).alias("up_use")).where("place != 1")
+    up = F.when(F.col("up_use").isNotNull(), F.struct(F.col("id").alias("call_id"), F.col("up_use").alias("use")))
+    roots = calls.where("call.parent_id IS NULL").select("conv_id", node)
+    return found.select("conv_id", "node", up.alias("up")).unionByName(roots, allowMissingColumns=True)
+
+
+def _depths(parents: DataFrame) -> DataFrame:
+    """``depth`` of each node, the number of calls that it builds on, one after
+    the other; null where they form a circle. Each pass doubles the distance
+    looked back, so a chain of a million calls takes twenty."""
+    steps = stored(parents.select("*", F.when(F.col("up").isNotNull(), 1).otherwise(0).cast("long").alias("depth")), "call-depths")
+    found = steps.select("conv_id", "node", F.col("up").isNotNull().alias("parent_found"))
     for _ in range(math.ceil(math.log2(max(2, steps.count()))) + 1):
         if steps.where("up IS NOT NULL").isEmpty():
             break
-        above = steps.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        above = steps.select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
         steps = stored(
             steps.join(above, ["conv_id", "up"], "left").select(
-                "conv_id", "call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+                "conv_id", "node", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
             ),
             "call-depths",
         )
-    return calls.join(steps.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth")), ["conv_id", "call_id"])
+    depths = steps.select("conv_id", "node", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return depths.join(found, ["conv_id", "node"]).select("conv_id", "node.*", "depth", "parent_found")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """One row for each identifier of a conversation.
+    """One row for each distinct call, with its result, and for each result
+    without a call of its own.
 
     ``calls`` has ``conv_id, call_id, turn, name, arguments, parent_id`` and
     ``results`` has ``conv_id, call_id, turn, content``. Returns ``conv_id,
     call_id, depth, turn, call_json, result_json, errors``. Within a
     conversation, ascending ``(depth, turn, call_id)`` puts every call after its
-    parent.
+    parent. An identifier may be used again in later turns: a result belongs to
+    the latest use before it.
 
     ``errors`` lists what is wrong: a call without result or the reverse, an
-    identifier used again (its first use by turn counts), a parent that doesn't
-    exist or is the call's own descendant, an unknown tool, and arguments that
-    are no JSON or don't fit the tool's schema. Such arguments are kept as a
-    string. Rows that are equal count once; rows without conversation or
-    identifier can't be linked and are left out.
+    identifier used or answered again, a parent that doesn't exist or is the
+    call's own descendant, an unknown tool, and arguments that are no JSON or
+    don't fit the tool's schema. Such arguments are kept as a string. Rows that
+    are equal count once; rows without conversation or identifier stay unlinked.
     """
-    named = "conv_id IS NOT NULL AND call_id IS NOT NULL"
-    keys = ["conv_id", "call_id"]
-    call_fields, result_fields = ("turn", "name", "arguments", "parent_id"), ("turn", "content")
-    called = calls.where(named).select(*keys, *call_fields).distinct().groupBy(*keys)
-    called = called.agg(F.min(F.struct(*call_fields)).alias("call"), F.count("*").alias("uses")).select(*keys, "call.*", "uses")
-    called = _depths(stored(called, "calls"))
-    known = called.select("conv_id", F.col("call_id").alias("parent_id"), F.lit(True).alias("parent_found"))
-    called = called.join(known, ["conv_id", "parent_id"], "left")
-    answered = results.where(named).select(*keys, *result_fields).distinct().groupBy(*keys)
-    answered = answered.agg(F.min(F.struct(*result_fields)).alias("result"), F.count("*").alias("answers"))
-    linked = called.join(answered, keys, "full").select(
-        "conv_id", F.col("call_id").cast("string"), "depth", F.coalesce("turn", "result.turn").cast("long").alias("turn"), "name", "arguments",
-        F.col("result.content").alias("content"), F.array_compact(F.array(
-            F.when(F.col("uses").isNull(), "result without call"),
-            F.when(F.col("answers").isNull(), "call without result"),
-            F.when(F.col("uses") > 1, "call identifier used again"),
-            F.when(F.col("answers") > 1, "answered again"),
-            F.when(F.col("parent_id").isNotNull() & F.col("parent_found").isNull(), "unknown parent"),
-            F.when(F.col("uses").isNotNull() & F.col("depth").isNull(), "circle of parents"),
-        )).alias("errors"), F.col("uses").isNotNull().alias("is_call"), F.col("answers").isNotNull().alias("is_result"),
+    keys, named = ["conv_id", "call_id"], F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    parent = F.col("parent_id").cast(calls.schema["call_id"].dataType).alias("parent_id")
+    calls = calls.select(*keys, "turn", "name", "arguments", parent).distinct()
+    results = results.select(*keys, "turn", "content").distinct()
+    pairs = stored(_paired(calls.where(named), results.where(named)), "paired-calls")
+    depths = _depths(_parents(pairs.where("use IS NOT NULL")))
+    call, result, extra = F.col("call").isNotNull(), F.col("result").isNotNull(), F.col("call").isNull()
+    linked = pairs.join(depths, [*keys, "use"], "left").select(
+        *keys, "depth", "call", "result", F.array_compact(F.array(
+            F.when(extra & F.col("asked").isNull(), "result without call"),
+            F.when(~result, "call without result"),
+            F.when(F.col("use") > 1, "call identifier used again"),
+            F.when(extra & (F.col("asked").isNotNull() | (F.col("number") > 1)), "answered again"),
+            F.when(F.col("call.parent_id").isNotNull() & ~F.col("parent_found"), "unknown parent"),
+            F.when(call & F.col("depth").isNull(), "circle of parents"),
+        )).alias("errors"),
+    )
+    error = F.array(F.lit("no conversation or identifier")).alias("errors")
+    for rows, name, fields in ((calls, "call", ("turn", "name", "arguments", "parent_id")), (results, "result", ("turn", "content"))):
+        linked = linked.unionByName(rows.where(~named).select(*keys, F.struct(*fields).alias(name), error), allowMissingColumns=True)
+    linked = linked.select(
+        "conv_id", F.col("call_id").cast("string"), "depth", F.when(call, F.col("call.turn")).otherwise(F.col("result.turn")).cast("long").alias("turn"),
+        "call.name", "call.arguments", "result.content", "errors", call.alias("is_call"), result.alias("is_result"),
     )
     conversation = linked.schema["conv_id"].dataType.simpleString()
     names = ["conv_id", "call_id", "depth", "turn", "call_json", "result_json", "errors"]

@@ -247,10 +247,27 @@ def test_tool_calls_are_linked_and_checked(spark):
         "x": (None, ["call without result", "circle of parents"]),
         "y": (None, ["call without result", "circle of parents"]),
         "lost": (None, ["result without call"]),
+        None: (None, ["no conversation or identifier", "arguments.a is missing"]),
     }
     assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
 
 
+def test_tool_calls_whose_identifiers_start_anew_all_stay(spark):
+    # Made up for the test.
+    calls = [(1, "c", 1, "f", '"a"', None), (1, "c", 3, "f", '"b"', "c"), (1, "c", 5, "f", '"c"', "c"), (1, "c", 5, "f", '"d"', None), (None, "c", 1, "f", '"e"', None)]
+    results = [(1, "c", 2, "A"), (1, "c", 6, "C"), (1, "c", 6, "D"), (1, "c", 7, "again"), (None, "c", 2, "E"), (1, None, 2, "F")]
+    calls = spark.createDataFrame(calls, "conv_id long, call_id string, turn int, name string, arguments string, parent_id string")
+    results = spark.createDataFrame(results, "conv_id long, call_id string, turn int, content string")
+    rows = tool_calls.link_tool_calls(calls, results, {"f": {}}).collect()
+    value = lambda text, name: json.loads(text)[name] if text else None
+    used, alone = "call identifier used again", "no conversation or identifier"
+    assert {(value(r.call_json, "arguments"), value(r.result_json, "content"), r.depth, *r.errors) for r in rows} == {
+        ("a", "A", 0), ("b", None, 1, "call without result", used), ("c", "C", 2, used), ("d", "D", 0, used),
+        (None, "again", None, "answered again"), ("e", None, None, alone), (None, "E", None, alone), (None, "F", None, alone),
+    }
+    assert len(rows) == 8
+
+
 def test_text_types_tell_vocabularies_apart():
     from orbitflow.llm.text_types import TextTypes, fit_mixture
 
