@@ -87,3 +87,22 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+ARRAYS = "part long, counts binary"
+
+
+def array_row(part: int, counts: np.ndarray) -> pa.RecordBatch:
+    """An array of longs as a row of ``ARRAYS``."""
+    return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.astype(np.int64).tobytes()], pa.binary())], ["part", "counts"])
+
+
+def array_sums(rows: DataFrame, tasks: int = 16) -> dict[int, np.ndarray]:
+    """Adds up the arrays of each part; tasks do the adding."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "part"):
+            yield array_row(group.column("part")[0].as_py(), sum(np.frombuffer(c.as_py(), np.int64) for c in group.column("counts")))
+
+    summed = rows.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(add, ARRAYS)
+    return {row.part: np.frombuffer(row.counts, np.int64) for row in summed.collect()}

@@ -54,6 +54,10 @@ def empty_counts() -> np.ndarray:
     return np.zeros((len(ORDERS), 2 << SLOT_BITS), np.int64)
 
 
+def empty_followed() -> np.ndarray:
+    return np.zeros((2, 256 * STEPS), np.int64)
+
+
 def add_counts(counts: np.ndarray, made: Decisions) -> None:
     """Adds what followed each context; a slot has its zeros, then its ones."""
     for k, slots in enumerate(made.slots):
@@ -62,15 +66,14 @@ def add_counts(counts: np.ndarray, made: Decisions) -> None:
 
 @dataclass
 class Mixer:
-    counts: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS)))
     followed: np.ndarray | None = None
     odds: np.ndarray | None = None
 
-    def settle(self) -> None:
-        """Turns the counts into log odds, which are zero only where a context
-        was never seen."""
-        zeros, ones = self.counts[:, ::2], self.counts[:, 1::2]
+    def settle(self, counts: np.ndarray) -> None:
+        """Turns counts into log odds, which are zero only where a context was
+        never seen."""
+        zeros, ones = counts[:, ::2], counts[:, 1::2]
         odds = np.log((ones + 0.3) / (zeros + 0.3))
         self.odds = np.where((zeros + ones > 0) & (odds == 0), 1e-9, odds).astype(np.float32)
 
@@ -88,9 +91,7 @@ class Mixer:
         return (ones + 8 * plain) / (zeros + ones + 8), cell
 
     def learn(self, words: list[bytes], chunk: int = 200, rate: float = 1.0, passes: int = 5) -> None:
-        """Learns weights, then the last table, from words that ``counts`` do
-        not hold yet, and at last adds them to ``counts``."""
-        self.settle()
+        """Learns weights from words that the odds don't come from."""
         parts = [decisions(words[at : at + chunk]) for at in range(0, len(words), chunk)]
         for number in range(passes):
             for made in parts:
@@ -100,16 +101,13 @@ class Mixer:
                 seen = np.maximum(np.bincount(known, minlength=len(self.weights)), 50)
                 for k, vote in enumerate(votes):
                     self.weights[:, k] += rate / (1 + number) * np.bincount(known, error * vote, len(self.weights)) / seen
-        followed = np.zeros((2, 256 * STEPS))
-        for made in parts:
-            votes, known = self._votes(made)
-            _, cell = self._refined(np.clip((self.weights[known].T * votes).sum(axis=0), -12, 12), made.node)
-            for value in (0, 1):
-                followed[value] += np.bincount(cell[made.bit == value], minlength=followed.shape[1])
-        self.followed = followed
-        for made in parts:
-            add_counts(self.counts, made)
-        self.settle()
+
+    def add_followed(self, followed: np.ndarray, made: Decisions) -> None:
+        """Adds to a last table what followed each mixed prediction."""
+        votes, known = self._votes(made)
+        _, cell = self._refined(np.clip((self.weights[known].T * votes).sum(axis=0), -12, 12), made.node)
+        for value in (0, 1):
+            followed[value] += np.bincount(cell[made.bit == value], minlength=followed.shape[1])
 
     def log_probability(self, words: list[bytes]) -> np.ndarray:
         """The natural logarithm of each word's probability."""

@@ -1,13 +1,14 @@
 """Finds the kinds of text in a corpus, such as its languages, without labels.
 
 Texts of a kind share their frequent words. A mixture model over which marker
-words a text holds is fitted to a bounded sample of texts; every text of the
-corpus then belongs to the kind that explains its markers best.
+words a text holds is fitted to all texts, pass by pass; every text then belongs
+to the kind that explains its markers best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitflow.llm.common import stored
+from orbitflow.llm.common import ARRAYS, array_row, array_sums, small_batches, stored
 
 TYPES = 5
 MARKERS = 500
-# About as many texts, chosen by the hash of their ids, as the kinds are learned from.
-SAMPLE_TEXTS = 3000
+STARTS = 6
+# Distinct words that a task holds before it passes their counts on.
+HELD_WORDS = 300_000
+# Shares of a text are added up in whole steps of this size, so their order doesn't matter.
+STEP = 2.0**-20
 
 
 @dataclass
@@ -39,46 +43,87 @@ class TextTypes:
         return int(np.argmax(self.weights[held].sum(axis=0) + np.log(self.shares)))
 
 
-def fit_mixture(held: np.ndarray, types: int = TYPES, starts: int = 6, passes: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Log chances of markers per kind, and the kinds' shares, for texts whose
-    markers are the rows of ``held``. The likeliest of several starts."""
-    rng, best = np.random.default_rng(seed), (-np.inf, np.zeros((held.shape[1], types)), np.full(types, 1 / types))
-    for _ in range(starts if held.size else 0):
-        chances = held[rng.choice(len(held), types)].T + 0.1
-        shares = np.full(types, 1 / types)
-        for _ in range(passes):
-            weights = np.log(chances / chances.sum(axis=0))
-            joint = held @ weights + np.log(shares)
-            top = joint.max(axis=1, keepdims=True)
-            total = top + np.log(np.exp(joint - top).sum(axis=1, keepdims=True))
-            of = np.exp(joint - total)
-            if total.sum() > best[0]:
-                best = (total.sum(), weights, shares)
-            chances, shares = held.T @ of + 0.1, (of.sum(axis=0) + 1) / (len(held) + types)
-    return best[1], best[2]
+Model = tuple[np.ndarray, np.ndarray]
+
+
+def share_out(held: np.ndarray, models: list[Model]) -> list[np.ndarray]:
+    """For each model, how much of the texts falls to its kinds: a row for each
+    marker and one for the texts themselves, then the texts' log chance, in steps."""
+    out = []
+    for weights, shares in models:
+        joint = held @ weights + np.log(shares)
+        top = joint.max(axis=1, keepdims=True)
+        total = top + np.log(np.exp(joint - top).sum(axis=1, keepdims=True))
+        of = np.rint(np.exp(joint - total) / STEP)
+        out.append(np.concatenate([(held.T @ of).ravel(), of.sum(axis=0), [np.rint(total / STEP).sum()]]))
+    return out
+
+
+def fit_mixture(
+    held: np.ndarray, types: int = TYPES, starts: int = STARTS, passes: int = 40, seed: int = 3,
+    share: Callable[[list[Model]], list[np.ndarray]] | None = None,
+) -> Model:
+    """Log chances of markers per kind, and the kinds' shares: the likeliest of
+    several starts, each from a few rows of ``held``, the markers of texts.
+    ``share`` does ``share_out`` for all texts, if there are more than these."""
+    rng, best = np.random.default_rng(seed), (-np.inf, (np.zeros((held.shape[1], types)), np.full(types, 1 / types)))
+    share = share or (lambda models: share_out(held, models))
+    chances = [held[rng.choice(len(held), types)].T + 0.1 for _ in range(starts if held.size else 0)]
+    models = [(np.log(c / c.sum(axis=0)), np.full(types, 1 / types)) for c in chances]
+    for _ in range(passes if models else 0):
+        found = [f * STEP for f in share(models)]
+        best = max(best, *((f[-1], m) for f, m in zip(found, models, strict=True)), key=lambda x: x[0])
+        chances = [f[: -types - 1].reshape(-1, types) + 0.1 for f in found]
+        sizes = [f[-types - 1 : -1] + 1 for f in found]
+        models = [(np.log(c / c.sum(axis=0)), s / s.sum()) for c, s in zip(chances, sizes, strict=True)]
+    return best[1]
 
 
 def learn_types(docs: DataFrame, split) -> TextTypes:
-    """Learns the kinds of text in ``docs (doc_id, text)``; ``split`` gives a
+    """Learns the kinds of text in all of ``docs (text)``; ``split`` gives a
     text's words. Without texts, all kinds are alike."""
-    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= int(share * (1 << 30))
-    sample = stored(docs.where(chosen).select("text").limit(2 * SAMPLE_TEXTS), "sample-texts")
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: Counter[bytes] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(texts), pa.binary()), pa.array(list(texts.values()), pa.int64())], ["word", "texts"])
+
         for batch in batches:
             for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(list(set(split(text.as_py()))), pa.binary())], ["word"])
+                texts.update(set(split(text.as_py())))
+                if len(texts) > HELD_WORDS:
+                    yield rows()
+                    texts.clear()
+        yield rows()
 
-    frequent = sample.mapInArrow(distinct, "word binary").groupBy("word").count().orderBy(F.desc("count"), "word").limit(MARKERS)
-    markers = {bytes(row.word): k for k, row in enumerate(frequent.collect())}
+    counted = docs.select("text").mapInArrow(distinct, "word binary, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    markers = {bytes(row.word): k for k, row in enumerate(counted.orderBy(F.desc("texts"), "word").limit(MARKERS).collect())}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = np.zeros((batch.num_rows, len(markers)), bool)
             for k, text in enumerate(batch.column(0)):
                 held[k, [markers[w] for w in markers.keys() & set(split(text.as_py()))]] = True
-            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(h).tobytes() for h in held], pa.binary())], ["held"])
+            yield pa.RecordBatch.from_arrays([pa.array([h.tobytes() for h in np.packbits(held, axis=1)], pa.binary())], ["held"])
+
+    def unpacked(rows: list[bytes]) -> np.ndarray:
+        packed = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -(-len(markers) // 8))
+        return np.unpackbits(packed, axis=1)[:, : len(markers)].astype(float)
+
+    marked = stored(docs.select("text").mapInArrow(mark, "held binary"), "marked-texts")
+
+    def share(models: list[Model]) -> list[np.ndarray]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = None
+            for batch in small_batches(batches):
+                found = share_out(unpacked(batch.column(0).to_pylist()), models)
+                sums = found if sums is None else [a + b for a, b in zip(sums, found, strict=True)]
+            yield from (array_row(k, s) for k, s in enumerate(sums or []))
+
+        sums = array_sums(marked.mapInArrow(add, ARRAYS), len(models))
+        return [sums[k] for k in range(len(models))]
 
-    rows = [np.unpackbits(np.frombuffer(r.held, np.uint8))[: len(markers)] for r in sample.mapInArrow(mark, "held binary").collect()]
-    return TextTypes(markers, *fit_mixture(np.array(rows, float).reshape(len(rows), len(markers))))
+    # Copies count once among the texts that the fit may start from.
+    first = marked.distinct().orderBy(F.xxhash64("held"), "held").limit(20 * STARTS * TYPES).collect()
+    return TextTypes(markers, *fit_mixture(unpacked([bytes(r.held) for r in first]), share=share))

@@ -268,6 +268,17 @@ def test_tool_calls_whose_identifiers_start_anew_all_stay(spark):
     assert len(rows) == 8
 
 
+def test_text_types_are_learned_from_every_text(spark):
+    from orbitflow.llm.text_types import learn_types
+
+    # A kind that a few of 12000 texts have: those whose ids have the highest hashes.
+    rare = [f"rare{k}" for k in range(5)]
+    texts = spark.range(12000).selectExpr("id AS doc_id", f"IF(pmod(xxhash64(id), 1L << 30) > 0.9995 * (1L << 30), '{' '.join(rare)}', concat('usual words ', id % 300)) AS text")
+    types = learn_types(texts, scoring.tokens)
+    assert {w.encode() for w in rare} <= types.markers.keys()
+    assert types.of([w.encode() for w in rare]) != types.of([b"usual", b"words", b"5"])
+
+
 def test_text_types_tell_vocabularies_apart():
     from orbitflow.llm.text_types import TextTypes, fit_mixture
 
