@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitflow.llm import binary_codes, mixing, packing, quality, scoring, simhash, token_files, top_scores, toxicity
+from orbitflow.llm import binary_codes, byte_pairs, mixing, packing, quality, scoring, simhash, token_files, top_scores, toxicity
 from orbitflow.llm.tokens import default_tokenizer
 from orbitflow.session import new_work_dir
 
@@ -63,3 +63,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable every document is to a language model of the corpus."""
     return scoring.score_texts(_table(spark, tables_dir, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again, as digests."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_pairs.text_digests(docs, default_tokenizer("byte_bpe_multi_50k.tiktoken"))
