@@ -14,11 +14,12 @@ by them. Where too many words begin alike, more letters tell them apart.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitflow.llm.common import small_batches, stored
@@ -119,45 +120,67 @@ class Acceptor:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``(word, near, near_n)`` for all ``words (word, n)`` that differ by exactly
-    one inserted, deleted or replaced letter, in both directions."""
+    """``(word, n_near, near, near_n)`` for all ``words (word, n)`` that differ from
+    others by exactly one inserted, deleted or replaced letter: how many there
+    are, and the most frequent of them (ties: the first in code-point order)."""
     start, open_words, groups = 0, words, []
     while True:
-        # Words that first differ in the next letters agree after them.
-        head = F.substring("word", 1, start)
-        ends = [F.substr("word", F.lit(start + STEP + k)) for k in (1, 2)]
-        keys = F.array_distinct(F.array(*[F.concat(head, F.lit(" "), end) for end in ends]))
-        groups.append(_grouped(open_words.select(F.explode(keys).alias("key"), "word", "n")))
+        # Words that first differ in the next letters agree after them, or after
+        # one more in the longer word.
+        ways = [_cut(start, STEP + more) for more in (0, 1)]
+        cut = open_words.select(F.inline(F.array_distinct(F.array(*ways))), "n")
+        groups.append(_grouped(cut).withColumn("within", F.lit(STEP)))
         # The others begin alike.
         start += STEP
-        begun = open_words.where(F.length("word") >= start).withColumn("key", F.substring("word", 1, start))
-        large = begun.groupBy("key").count().where(F.col("count") > LARGEST_GROUP).select("key")
-        large = stored(large, "large-groups")
-        groups.append(_grouped(begun.join(large, "key", "left_anti")))
+        begun = open_words.where(F.length("word") >= start)
+        rows = begun.select(F.inline(F.array(_cut(start, None))), "n")
+        large = stored(rows.groupBy("head").count().where(F.col("count") > LARGEST_GROUP).select("head"), "large-groups")
+        groups.append(_grouped(rows.join(large, "head", "left_anti")).withColumn("within", F.lit(None).cast("int")))
         if large.isEmpty():
             break
-        open_words = stored(begun.join(large, "key").select("word", "n"), "large-group-words")
-    pairs = None
-    for group in groups:
-        pairs = group if pairs is None else pairs.unionByName(group)
-    return pairs.mapInArrow(_compose, "word string, near string, near_n long").distinct()
+        begins = F.substring("word", 1, start)
+        open_words = stored(begun.join(large, begins == F.col("head"), "left_semi"), "large-group-words")
+    found = reduce(DataFrame.unionByName, groups).mapInArrow(_compose, "word string, n_near long, near string, near_n long")
+    best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
+    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
+        "word", "n_near", "best.near", (-F.col("best.less")).alias("near_n")
+    )
+
+
+def _cut(start: int, letters: int | None) -> Column:
+    """A word as its first ``start`` letters, the next ``letters`` and the rest."""
+    size = F.length("word") if letters is None else F.lit(letters)
+    return F.struct(
+        F.substring("word", 1, start).alias("head"),
+        F.substr("word", F.lit(start + 1), size).alias("middle"),
+        F.substr("word", F.lit(start + 1) + size).alias("tail"),
+    )
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """The words of each key with two or more, as lists."""
-    return rows.groupBy("key").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts")).where(F.size("words") > 1).select("words", "counts")
+    """The words that share head and tail, as lists, where there are two or more."""
+    lists = F.collect_list("middle").alias("middles"), F.collect_list("n").alias("counts")
+    return rows.groupBy("head", "tail").agg(*lists).where(F.size("middles") > 1)
 
 
 def _compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 100):
-        found = []
-        for words, counts in zip(batch.column(0), batch.column(1), strict=True):
-            n = dict(zip(words.as_py(), counts.as_py(), strict=True))
-            for one, other in Acceptor(list(n)).one_edit():
-                found += (one, other, n[other]), (other, one, n[one])
-        columns = list(zip(*found, strict=True)) or [(), (), ()]
-        kinds = (pa.string(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["word", "near", "near_n"])
+    """The near words that each group holds; no two words meet in two groups.
+    ``within`` is where words of a group must first differ, if not anywhere."""
+    for batch in small_batches(batches):
+        found: list[tuple] = []
+        for head, tail, middles, counts, within in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            n, near = dict(zip(middles, counts, strict=True)), defaultdict(list)
+            for one, other in Acceptor(middles).one_edit():
+                if within is None or one[:within] != other[:within] and min(len(one), len(other)) <= within:
+                    near[one].append(other)
+                    near[other].append(one)
+            for middle, others in near.items():
+                # Equally frequent words of a group are in the order of their middles and tail.
+                best = min(others, key=lambda other: (-n[other], other + tail))
+                found.append((head + middle + tail, len(others), head + best + tail, n[best]))
+        columns = list(zip(*found, strict=True)) or [()] * 4
+        types = (pa.string(), pa.int64(), pa.string(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["word", "n_near", "near", "near_n"])
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -185,17 +208,14 @@ def group_spellings(
     of ``docs`` are not looked at.
     """
     words = stored(count_words(docs, text, least_letters).where(F.col("n") >= least_count), "words")
-    best = near_words(words).groupBy("word").agg(
-        F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
-    )
-    usual = (F.col("n_near") > 0) & (-F.col("best.less") >= times * F.col("n"))
+    usual = F.col("near_n") >= times * F.col("n")
     found = stored(
-        words.join(best, "word", "left").select(
+        words.join(near_words(words), "word", "left").select(
             "word",
-            F.when(usual, F.col("best.near")).alias("form"),
+            F.when(usual, F.col("near")).alias("form"),
             "n",
             F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
-            F.when(usual, -F.col("best.less")).alias("form_n"),
+            F.when(usual, F.col("near_n")).alias("form_n"),
         ),
         "near-words",
     )
