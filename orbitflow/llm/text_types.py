@@ -21,6 +21,8 @@ from orbitflow.llm.common import ARRAYS, array_row, array_sums, small_batches, s
 TYPES = 5
 MARKERS = 500
 STARTS = 6
+# A fit has settled when a pass raises the log chance of all texts by less than this share of it.
+SETTLED = 1e-5
 # Distinct words that a task holds before it passes their counts on.
 HELD_WORDS = 300_000
 # Shares of a text are added up in whole steps of this size, so their order doesn't matter.
@@ -60,18 +62,24 @@ def share_out(held: np.ndarray, models: list[Model]) -> list[np.ndarray]:
 
 
 def fit_mixture(
-    held: np.ndarray, types: int = TYPES, starts: int = STARTS, passes: int = 40, seed: int = 3,
+    held: np.ndarray, types: int = TYPES, starts: int = STARTS, passes: int = 40, trial: int = 8, seed: int = 3,
     share: Callable[[list[Model]], list[np.ndarray]] | None = None,
 ) -> Model:
     """Log chances of markers per kind, and the kinds' shares: the likeliest of
     several starts, each from a few rows of ``held``, the markers of texts.
-    ``share`` does ``share_out`` for all texts, if there are more than these."""
+    ``share`` does ``share_out`` for all texts, if there are more than these.
+    After ``trial`` passes only the likeliest goes on, until it gains no more."""
     rng, best = np.random.default_rng(seed), (-np.inf, (np.zeros((held.shape[1], types)), np.full(types, 1 / types)))
     share = share or (lambda models: share_out(held, models))
     chances = [held[rng.choice(len(held), types)].T + 0.1 for _ in range(starts if held.size else 0)]
     models = [(np.log(c / c.sum(axis=0)), np.full(types, 1 / types)) for c in chances]
-    for _ in range(passes if models else 0):
+    for done in range(passes if models else 0):
         found = [f * STEP for f in share(models)]
+        if done == trial:
+            top = int(np.argmax([f[-1] for f in found]))
+            found, models = [found[top]], [models[top]]
+        if done > trial and found[0][-1] - best[0] < SETTLED * abs(best[0]):
+            break
         best = max(best, *((f[-1], m) for f, m in zip(found, models, strict=True)), key=lambda x: x[0])
         chances = [f[: -types - 1].reshape(-1, types) + 0.1 for f in found]
         sizes = [f[-types - 1 : -1] + 1 for f in found]

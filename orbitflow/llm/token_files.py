@@ -53,8 +53,9 @@ def train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
     rows = docs.where(chosen & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)).select("text").limit(2 * SAMPLE_DOCUMENTS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(definition)
         for batch in batches:
-            ids = [_narrow(encoder(definition).encode(text.as_py()), width) for text in batch.column(0).cast(pa.binary())]
+            ids = [_narrow(words.encode(text.as_py()), width) for text in batch.column(0).cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     samples = [bytes(r.ids) for r in rows.mapInArrow(encode, "ids binary").collect()]
@@ -99,10 +100,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if shared:
             shared.precompute_compress(level=3)  # once, not for every document
         press = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
+        words = encoder(definition)
         for batch in batches:
             out = out or store.open_output_stream(f"{root}/{name}")
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
-                ids = encoder(definition).encode(text.as_py()) + end
+                ids = words.encode(text.as_py()) + end
                 frame = press.compress(_narrow(ids, width))
                 out.write(frame)
                 index.append((doc_id, len(ids) // 4, at, len(frame)))
