@@ -52,7 +52,12 @@ SPLIT_NEWER = _pattern(
     rf"[\p{{N}}--{_class(NEWER_NUMBERS)}]",
     rf"[[^\s\p{{L}}\p{{N}}]||{NEWER.pattern}]",
 )
-NO_PAIR = 1 << 62
+# The rank of neighbours that are no token together, above all ranks; the bits that
+# hold a pair's place in the segment tree, and the nodes below each of its nodes.
+NO_PAIR = 1 << 30
+PLACE = 32
+LAST_PLACE = (1 << PLACE) - 1
+FAN = 16
 # Pieces kept with their ids in each Python worker, and the longest such piece
 # in bytes: about 150 MB at most. Once full, new pieces are merged each time.
 CACHED_PIECES = 600_000
@@ -65,35 +70,31 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class LowestPair:
-    """A segment tree over the bytes of a piece. Leaf i holds the rank of the
-    pair whose first token starts at byte i; each node the lowest below it."""
+    """A segment tree over the bytes of a piece. Leaf i stands for the pair whose
+    first token starts at byte i: its rank, then i, in one number. Every node
+    above is the lowest of ``FAN`` nodes below, so the root tells which pair has
+    the lowest rank and where the leftmost such pair starts."""
 
     def __init__(self, ranks: list[int]) -> None:
-        self.leaves = 1 << max(0, len(ranks) - 1).bit_length()
-        self.tree = [NO_PAIR] * self.leaves + ranks + [NO_PAIR] * (self.leaves - len(ranks))
-        for node in range(self.leaves - 1, 0, -1):
-            self.tree[node] = min(self.tree[2 * node], self.tree[2 * node + 1])
+        level = [rank << PLACE | i for i, rank in enumerate(ranks)]
+        self.levels = [level]
+        while len(level) > FAN:
+            level = [min(level[i : i + FAN]) for i in range(0, len(level), FAN)]
+            self.levels.append(level)
+        self.top = level
 
     def put(self, at: int, rank: int) -> None:
-        tree, node = self.tree, at + self.leaves
-        tree[node] = rank
-        while node > 1:
-            lowest = min(tree[node], tree[node ^ 1])
-            node >>= 1
-            if tree[node] == lowest:
-                return
-            tree[node] = lowest
+        lowest = rank << PLACE | at
+        for level in self.levels:
+            level[at] = lowest
+            if level is not self.top:
+                at //= FAN
+                lowest = min(level[at * FAN : at * FAN + FAN])
 
     def leftmost(self) -> int | None:
         """Where the leftmost of the lowest pairs starts, if there is a pair."""
-        tree, node = self.tree, 1
-        lowest = tree[1]
-        if lowest == NO_PAIR:
-            return None
-        while node < self.leaves:
-            node *= 2
-            node += tree[node] != lowest
-        return node - self.leaves
+        lowest = min(self.top)
+        return None if lowest >= NO_PAIR << PLACE else lowest & LAST_PLACE
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -101,21 +102,23 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     size, rank = len(piece), ranks.get
+    pairs = LowestPair([rank(piece[i : i + 2], NO_PAIR) for i in range(size - 1)] + [NO_PAIR])
+    put, leftmost = pairs.put, pairs.leftmost
     # A live token starts where ``after`` is set, and ends there.
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    pairs = LowestPair([rank(piece[i : i + 2], NO_PAIR) for i in range(size - 1)] + [NO_PAIR])
-    while (at := pairs.leftmost()) is not None:
+    while (at := leftmost()) is not None:
         gone = after[at]
         end = after[at] = after[gone]
-        pairs.put(gone, NO_PAIR)
         after[gone] = 0
+        put(gone, NO_PAIR)
         if end < size:
             before[end] = at
-            pairs.put(at, rank(piece[at : after[end]], NO_PAIR))
+            put(at, rank(piece[at : after[end]], NO_PAIR))
         else:
-            pairs.put(at, NO_PAIR)
-        if (left := before[at]) >= 0:
-            pairs.put(left, rank(piece[left:end], NO_PAIR))
+            put(at, NO_PAIR)
+        left = before[at]
+        if left >= 0:
+            put(left, rank(piece[left:end], NO_PAIR))
     return [ranks[piece[start:end]] for start, end in enumerate(after) if end]
 
 
