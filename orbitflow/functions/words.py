@@ -31,9 +31,18 @@ def reverse_bytes(x: Column) -> Column:
 
 def le_word(value: str | Column, index: str | Column | int) -> Column:
     """Signed 64-bit integer stored little-endian at word ``index`` of ``value``."""
-    idx = F.lit(index) if isinstance(index, int) else _col(index)
-    raw = F.hex(F.substring(_col(value), idx * WORD_BYTES + 1, F.lit(WORD_BYTES)))
-    return reverse_bytes(F.conv(raw, 16, -10).cast("long"))
+    return reverse_bytes(_be_word(value, F.lit(index) if isinstance(index, int) else _col(index)))
+
+
+def _be_word(value: str | Column, index: Column) -> Column:
+    raw = F.hex(F.substring(_col(value), index * WORD_BYTES + 1, F.lit(WORD_BYTES)))
+    return F.conv(raw, 16, -10).cast("long")
+
+
+def le_words(value: str | Column, nwords: int) -> Column:
+    """The first ``nwords`` words of ``value`` as an array, for work inside a row."""
+    # Two steps, since a lambda evaluates its expressions anew wherever they occur.
+    return F.transform(F.transform(F.sequence(F.lit(0), F.lit(nwords - 1)), lambda i: _be_word(value, i)), reverse_bytes)
 
 
 def field(word: str | Column, spec: Field) -> Column:

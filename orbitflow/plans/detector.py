@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitflow.functions.layout import EVENT_FIELDS
-from orbitflow.operators import approx, documents, messages, occupancy as occ_ops, quality, trigger
+from orbitflow.operators import approx, documents, health, messages, occupancy as occ_ops, quality, trigger
 from orbitflow.operators.decode import distinct_word_fields
 from orbitflow.plans.tables import detector_hits, detector_records, detector_words, link_column
 from orbitflow.session import new_work_dir
@@ -189,3 +189,30 @@ def trigger_time_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     words = detector_words(spark, tables_dir, keep=()).where(F.col("word") != 0)
     return trigger.trigger_time_box(words.select(*hit_columns("word")))
+
+
+def link_clock_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether all readout links count orbits at the same pace, which building
+    events on the orbit counter alone relies on."""
+    return health.link_clock_drift(detector_records(spark, tables_dir, ("timestamp", "key", "value")))
+
+
+def channel_dropouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's longest silence while its board kept sending, to find
+    channels that died or dropped out during data taking."""
+    from orbitflow.functions.words import hit_columns
+
+    words = detector_words(spark, tables_dir, keep=("timestamp",)).where(F.col("word") != 0)
+    return health.channel_dropouts(words.select(F.date_trunc("minute", "timestamp").alias("minute"), *hit_columns("word")))
+
+
+def monitor_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the live monitor would publish with other batch times, words per
+    message and triggers, to choose its start settings."""
+    from orbitflow.operators.settings import MonitorSettings, rehearse
+
+    settings = [
+        MonitorSettings(), MonitorSettings(batch_ms=100), MonitorSettings(batch_ms=5000),
+        MonitorSettings(nwords=64), MonitorSettings(prescale=1000), MonitorSettings(channel=77),
+    ]
+    return rehearse(detector_records(spark, tables_dir, ("timestamp", "value")), settings)

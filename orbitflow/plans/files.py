@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitflow.operators import files as file_ops, occupancy as occ_ops
+from orbitflow.operators.archive import ReadoutArchive
 from orbitflow.operators.decode import unpack_hits
-from orbitflow.plans.tables import run_files
+from orbitflow.plans.tables import landed, run_files
 from orbitflow.session import new_work_dir
 from orbitflow.sources.run_files import file_records, partial_files
 from orbitflow.sources.topic import write_topic
@@ -115,3 +116,11 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each recorded run is fit for analysis: files, copies, rejected
     files, records, hits, channels and triggered orbits."""
     return file_ops.run_report(run_files(spark, tables_dir))
+
+
+def readout_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the live topic and the run files into one archive of hits, holding
+    each readout record once, and lists its contents by orbit range and board."""
+    archive = ReadoutArchive(spark, new_work_dir(spark, "readout-archive"))
+    archive.land(landed(spark, tables_dir), run_files(spark, tables_dir))
+    return archive.contents()

@@ -339,6 +339,47 @@ RUN_REPORT_SQL = """SELECT run, f.files, f.copies, f.rejected, f.records, coales
             AND path NOT IN (SELECT path FROM (SELECT path, min(path) OVER (PARTITION BY content) AS original FROM raw_files) WHERE path <> original)
           GROUP BY ALL) h USING (run)"""
 
+# Every readout record once, by its first 1024 bytes, and where it occurs.
+READOUT_ARCHIVE_SQL = """SELECT orbit_block, FPGA, sum(n)::BIGINT AS hits, count(*)::BIGINT AS records,
+        coalesce(sum(n) FILTER (WHERE in_topic), 0)::BIGINT AS topic_hits, coalesce(sum(n) FILTER (WHERE in_files), 0)::BIGINT AS file_hits
+        FROM (SELECT rhx, bool_or(s = 1) AS in_topic, bool_or(s = 2) AS in_files FROM
+                (SELECT substr(hx, 1, 2048) AS rhx, 1 AS s FROM valid UNION ALL SELECT rhx, 2 FROM file_records) GROUP BY ALL)
+        JOIN (SELECT rhx, ORBIT_CNT // 1000000 AS orbit_block, FPGA, count(*) AS n FROM
+                (SELECT substr(v.hx, 1, 2048) AS rhx, word_idx, ORBIT_CNT, FPGA FROM hits h JOIN valid v USING ("partition", "offset")
+                 UNION SELECT rhx, word_idx, ORBIT_CNT, FPGA FROM file_hits JOIN file_records USING (path, record_index))
+              GROUP BY ALL) USING (rhx) GROUP BY ALL"""
+
+CHANNEL_DROPOUTS_SQL = """SELECT FPGA, TDC_CHANNEL, hits, coalesce(g.len, 0)::BIGINT AS silent_minutes, g.silent_from, coalesce(g.missed, 0)::BIGINT AS missed_board_hits
+        FROM (SELECT FPGA, TDC_CHANNEL, count(*)::BIGINT AS hits FROM hits WHERE word <> 0 GROUP BY ALL)
+        LEFT JOIN (
+          SELECT *, row_number() OVER (PARTITION BY FPGA, TDC_CHANNEL ORDER BY len DESC, silent_from) AS rn
+          FROM (SELECT FPGA, TDC_CHANNEL, run, count(*) AS len, min(m) AS silent_from, sum(bn) AS missed FROM (SELECT p.FPGA, p.TDC_CHANNEL, b.m, b.bn, c.m IS NULL AS silent,
+                       count(c.m) OVER (PARTITION BY p.FPGA, p.TDC_CHANNEL ORDER BY b.m) AS run
+                FROM (SELECT DISTINCT FPGA, TDC_CHANNEL FROM hits WHERE word <> 0) p
+                JOIN (SELECT FPGA, date_trunc('minute', "timestamp") AS m, count(*) AS bn FROM hits WHERE word <> 0 GROUP BY ALL) b USING (FPGA)
+                LEFT JOIN (SELECT DISTINCT FPGA, TDC_CHANNEL, date_trunc('minute', "timestamp") AS m FROM hits WHERE word <> 0) c
+                  ON c.FPGA = p.FPGA AND c.TDC_CHANNEL = p.TDC_CHANNEL AND c.m = b.m)
+          WHERE silent GROUP BY FPGA, TDC_CHANNEL, run)) g USING (FPGA, TDC_CHANNEL) WHERE coalesce(g.rn, 1) = 1"""
+
+# Words of messages that are too short for 128 words count under the fourth setting.
+MONITOR_SETTINGS_SQL = """, settings(setting, batch_ms, nwords, channel, prescale) AS (VALUES (1, 500, 128, 139, 10000), (2, 100, 128, 139, 10000),
+          (3, 5000, 128, 139, 10000), (4, 500, 64, 139, 10000), (5, 500, 128, 139, 1000), (6, 500, 128, 77, 10000)),
+        read AS (SELECT s.*, r."partition", r."offset", r.hx, epoch_ms(r."timestamp") // batch_ms AS batch
+          FROM settings s JOIN records r ON octet_length(r."value") >= 8 * s.nwords),
+        chosen AS (SELECT r.*, ((u >> 17) & 4294967295)::BIGINT AS orbit, ((u >> 49) & 511) + 1 = channel AND ((u >> 17) & 4294967295) % prescale = 0 AS trig
+          FROM (SELECT r.*, ('0x' || substr(hx, 16 * t.i + 15, 2) || substr(hx, 16 * t.i + 13, 2) || substr(hx, 16 * t.i + 11, 2)
+              || substr(hx, 16 * t.i + 9, 2) || substr(hx, 16 * t.i + 7, 2) || substr(hx, 16 * t.i + 5, 2) || substr(hx, 16 * t.i + 3, 2)
+              || substr(hx, 16 * t.i + 1, 2))::UBIGINT AS u FROM read r CROSS JOIN range(128) t(i) WHERE t.i < nwords) r),
+        orbits AS (SELECT *, sum(k) OVER (PARTITION BY setting, orbit) AS anywhere FROM
+          (SELECT setting, batch, orbit, count(*) AS n, count(*) FILTER (WHERE trig) AS k FROM chosen GROUP BY ALL))
+        SELECT setting::INTEGER AS setting, batch_ms::BIGINT AS batch_ms, nwords::BIGINT AS nwords, channel::BIGINT AS channel, prescale::BIGINT AS prescale,
+          (SELECT count(DISTINCT batch) FROM read r WHERE r.setting = s.setting)::BIGINT AS batches,
+          (SELECT count(*) FROM chosen r WHERE r.setting = s.setting)::BIGINT AS hits,
+          (SELECT count(DISTINCT batch) FROM orbits r WHERE r.setting = s.setting AND k > 0)::BIGINT AS event_batches,
+          (SELECT coalesce(sum(n * k), 0) FROM orbits r WHERE r.setting = s.setting)::BIGINT AS event_entries,
+          (SELECT coalesce(sum(n), 0) FROM orbits r WHERE r.setting = s.setting AND k = 0 AND anywhere > 0)::BIGINT AS lost_hits
+        FROM settings s"""
+
 QUERY_BODIES_SQL = {
     "batch_latency": BATCH_LATENCY_SQL,
     "trigger_time_box": TRIGGER_TIME_BOX_SQL,
@@ -398,6 +439,9 @@ QUERY_BODIES_SQL = {
     "approx_heavy_channels": APPROX_HEAVY_CHANNELS_SQL,
     "offset_gaps": OFFSET_GAPS_SQL,
     "commit_rewinds": COMMIT_REWINDS_SQL,
+    "readout_archive": READOUT_ARCHIVE_SQL,
+    "channel_dropouts": CHANNEL_DROPOUTS_SQL,
+    "monitor_settings": MONITOR_SETTINGS_SQL,
 }
 
 

@@ -69,6 +69,9 @@ JOBS = {
     "raw_file_replay": files.raw_file_replay,
     "run_report": files.run_report,
     "trigger_time_box": detector.trigger_time_box,
+    "readout_archive": files.readout_archive,
+    "channel_dropouts": detector.channel_dropouts,
+    "monitor_settings": detector.monitor_settings,
     "batch_latency": streams.batch_latency,
 }
 
