@@ -16,7 +16,7 @@ from orbitflow.operators.trigger import trigger_candidates
 from orbitflow.session import new_work_dir
 from orbitflow.sources.topic import read_topic_stream
 from orbitflow.streaming import runner, windows
-from orbitflow.streaming.monitor import batch_hit_counts, documents_from_counts
+from orbitflow.streaming.monitor import DetectorMonitor, MonitorSinks
 from orbitflow.streaming.partials import PartialResults, summed
 
 # Files of the landed topic that one micro-batch takes at most.
@@ -32,13 +32,12 @@ def detector_stream(
 
 
 def monitor_documents(records: DataFrame, work: str, dedupe: bool = False) -> DataFrame:
-    """(batch_start, doc, value): each batch's documents over all records of
-    the stream, kept right when records arrive late."""
-    counts = summed(PartialResults(work, batch_hit_counts).run(records), "_n")
-    occupancy, event = documents_from_counts(counts, dedupe)
-    return occupancy.select("batch_start", F.lit("occupancy").alias("doc"), "value").unionByName(
-        event.select("batch_start", F.lit("event").alias("doc"), "value")
-    )
+    """(batch_start, doc, value): the documents that the monitor publishes of the
+    stream to its two topics under ``work``, in their last version."""
+    sinks = MonitorSinks(f"{work}/occupancy", f"{work}/event", f"{work}/quarantine", f"{work}/commits")
+    monitor = DetectorMonitor(sinks, work, dedupe=dedupe)
+    runner.run_to_end(monitor.start(records))
+    return monitor.published(records.sparkSession)
 
 
 def detector_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

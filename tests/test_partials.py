@@ -57,3 +57,19 @@ def test_restart_keeps_every_document_once(spark, scratch):
     records = detector_records(spark, tables_dir("sf0.01")).withColumn("batch_start", batches.batch_start())
     expected = batches.monitor_documents(unpack_hits(records, keep=("batch_start", "partition", "offset")))
     assert spark_rows(docs) == spark_rows(expected)
+
+
+def test_only_folders_of_the_same_offsets_are_read(spark, scratch):
+    from orbitflow.streaming.partials import SPAN, CountedRecords
+
+    rows = lambda *offsets: spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    counted = CountedRecords(f"{scratch}/counted")
+    counted.add(rows(*range(10), *range(20, 30), SPAN + 5), 0)
+    counted.add(rows(10, 3 * SPAN), 1)
+    late = rows(9, 10, 11, 11, 19, 25, 30)
+    assert sorted(r.offset for r in counted.new(late, 2).collect()) == [11, 19, 30]
+    # The first attempt of micro-batch 1 doesn't count when it is done again.
+    assert sorted(r.offset for r in counted.new(late, 1).collect()) == [10, 11, 19, 30]
+    files = counted.earlier(late, 2).select(F.input_file_name().alias("f")).distinct().collect()
+    assert {r.f.split("/span=")[1].split("/")[0] for r in files} == {"0"}
+    assert counted.earlier(late, 2).count() == 3  # runs of offsets, not records
