@@ -59,8 +59,8 @@ PLACE = 32
 LAST_PLACE = (1 << PLACE) - 1
 FAN = 16
 # Pieces kept with their ids in each Python worker, and the longest such piece
-# in bytes: about 150 MB at most. Once full, new pieces are merged each time.
-CACHED_PIECES = 600_000
+# in bytes: about 250 MB at most. Once full, new pieces are merged each time.
+CACHED_PIECES = 1_000_000
 LONGEST_CACHED = 64
 
 
