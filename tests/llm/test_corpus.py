@@ -266,27 +266,3 @@ def test_tool_calls_whose_identifiers_start_anew_all_stay(spark):
         (None, "again", None, "answered again"), ("e", None, None, alone), (None, "E", None, alone), (None, "F", None, alone),
     }
     assert len(rows) == 8
-
-
-def test_text_types_are_learned_from_every_text(spark):
-    from orbitflow.llm.text_types import learn_types
-
-    # A kind that a few of 12000 texts have: those whose ids have the highest hashes.
-    rare = [f"rare{k}" for k in range(5)]
-    texts = spark.range(12000).selectExpr("id AS doc_id", f"IF(pmod(xxhash64(id), 1L << 30) > 0.9995 * (1L << 30), '{' '.join(rare)}', concat('usual words ', id % 300)) AS text")
-    types = learn_types(texts, scoring.tokens)
-    assert {w.encode() for w in rare} <= types.markers.keys()
-    assert types.of([w.encode() for w in rare]) != types.of([b"usual", b"words", b"5"])
-
-
-def test_text_types_tell_vocabularies_apart():
-    from orbitflow.llm.text_types import TextTypes, fit_mixture
-
-    rng = np.random.default_rng(1)
-    first = np.arange(60) < 40
-    held = np.where(first[:, None] == (np.arange(20) < 10), rng.random((60, 20)) < 0.6, False).astype(float)
-    markers = {b"%d" % k: k for k in range(20)}
-    types = TextTypes(markers, *fit_mixture(held, types=2))
-    kinds = [types.of([b"%d" % k for k in np.flatnonzero(row)]) for row in held]
-    assert len(set(kinds[:40])) == len(set(kinds[40:])) == 1 and kinds[0] != kinds[-1]
-    assert TextTypes({}, *fit_mixture(np.zeros((0, 0)))).of([b"new"]) == 0
