@@ -61,7 +61,7 @@ def empty_followed() -> np.ndarray:
 def add_counts(counts: np.ndarray, made: Decisions) -> None:
     """Adds what followed each context; a slot has its zeros, then its ones."""
     for k, slots in enumerate(made.slots):
-        counts[k] += np.bincount(2 * slots + made.bit, minlength=counts.shape[1])
+        np.add.at(counts[k], 2 * slots + made.bit, 1)
 
 
 @dataclass
@@ -78,15 +78,21 @@ class Mixer:
         self.odds = np.where((zeros + ones > 0) & (odds == 0), 1e-9, odds).astype(np.float32)
 
     def _votes(self, made: Decisions) -> tuple[np.ndarray, np.ndarray]:
-        votes = np.array([odds[slots] for odds, slots in zip(self.odds, made.slots, strict=True)])
+        votes = np.array([odds.take(slots) for odds, slots in zip(self.odds, made.slots, strict=True)])
         return votes, np.count_nonzero(votes, axis=0)
 
+    def _mixed(self, votes: np.ndarray, known: np.ndarray) -> np.ndarray:
+        mixed = np.zeros(len(known))
+        for weights, vote in zip(self.weights.T, votes, strict=True):
+            mixed += np.ascontiguousarray(weights).take(known) * vote
+        return np.clip(mixed, -12, 12)
+
     def _refined(self, mixed: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         plain = 1 / (1 + np.exp(-mixed))
         cell = node * STEPS + np.clip(np.rint(2 * mixed) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
         if self.followed is None:
             return plain, cell
-        zeros, ones = self.followed[:, cell]
+        zeros, ones = self.followed[0].take(cell), self.followed[1].take(cell)
         # The table's say grows with what it has seen.
         return (ones + 8 * plain) / (zeros + ones + 8), cell
 
@@ -96,7 +102,7 @@ class Mixer:
         for number in range(passes):
             for made in parts:
                 votes, known = self._votes(made)
-                mixed = np.clip((self.weights[known].T * votes).sum(axis=0), -12, 12)
+                mixed = self._mixed(votes, known)
                 error = made.bit - 1 / (1 + np.exp(-mixed))
                 seen = np.maximum(np.bincount(known, minlength=len(self.weights)), 50)
                 for k, vote in enumerate(votes):
@@ -105,7 +111,7 @@ class Mixer:
     def add_followed(self, followed: np.ndarray, made: Decisions) -> None:
         """Adds to a last table what followed each mixed prediction."""
         votes, known = self._votes(made)
-        _, cell = self._refined(np.clip((self.weights[known].T * votes).sum(axis=0), -12, 12), made.node)
+        _, cell = self._refined(self._mixed(votes, known), made.node)
         for value in (0, 1):
             followed[value] += np.bincount(cell[made.bit == value], minlength=followed.shape[1])
 
@@ -115,5 +121,5 @@ class Mixer:
             return np.zeros(0)
         made = decisions(words)
         votes, known = self._votes(made)
-        chance, _ = self._refined(np.clip((self.weights[known].T * votes).sum(axis=0), -12, 12), made.node)
+        chance, _ = self._refined(self._mixed(votes, known), made.node)
         return np.bincount(made.word, np.log(np.where(made.bit == 1, chance, 1 - chance)), made.words)
