@@ -37,7 +37,7 @@ SPREAD = np.uint32(0x9E3779B1)
 def code_tree(counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The node above each word or node, -1 above the root, and the side it lies
     on. The two rarest are joined until one is left."""
-    above, side = np.full(2 * len(counts) - 1, -1), np.zeros(2 * len(counts) - 1, np.int64)
+    above, side = np.full(2 * len(counts) - 1, -1, np.int32), np.zeros(2 * len(counts) - 1, np.int8)
     heap = [(count, k) for k, count in enumerate(counts)]
     heapify(heap)
     for node in range(len(counts), len(above)):
@@ -52,18 +52,26 @@ def code_tree(counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
 class WordCode:
     """The codes of words 0, 1, ... with these counts, most frequent first. The
     last one is ``other``. ``steps[d]`` holds each word's node at depth d, times
-    two, plus its bit there."""
+    two, plus its bit there. Only the tree goes to other processes, which is a
+    tenth of the steps."""
 
     def __init__(self, counts: list[int]) -> None:
-        self.other = len(counts) - 1
-        above, side = code_tree(counts)
-        at, found = np.arange(len(counts)), []
-        self.sizes = np.zeros(len(counts), np.int64)
+        self.__setstate__(code_tree(counts))
+
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.tree
+
+    def __setstate__(self, tree: tuple[np.ndarray, np.ndarray]) -> None:
+        self.tree = above, side = tree
+        words = (len(above) + 1) // 2
+        self.other = words - 1
+        at, found = np.arange(words), []
+        self.sizes = np.zeros(words, np.int64)
         while (inside := above[at] >= 0).any():
-            found.append(np.where(inside, (above[at] - len(counts)) * 2 + side[at], 0))
+            found.append(np.where(inside, (above[at] - words) * 2 + side[at], 0))
             self.sizes += inside
             at = np.where(inside, above[at], at)
-        self.steps = np.zeros((len(found), len(counts)), np.uint32)
+        self.steps = np.zeros((len(found), words), np.uint32)
         for up, step in enumerate(found):
             has = np.flatnonzero(self.sizes > up)
             self.steps[self.sizes[has] - 1 - up, has] = step[has]
