@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitflow.llm.common import stored
+from orbitflow.llm.common import stored, to_join
 
 
 def components(links: DataFrame, max_passes: int = 60) -> DataFrame:
@@ -30,7 +30,7 @@ def components(links: DataFrame, max_passes: int = 60) -> DataFrame:
         if digest == seen or not digest[0]:
             break
         seen = digest
-        stars = stored(_small_star(_large_star(stars)), "links")
+        stars = stored(_small_star(_large_star(stars, digest[0]), digest[0]), "links")
     else:
         raise RuntimeError(f"components did not settle in {max_passes} passes")
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component_id")).unionByName(
@@ -38,8 +38,9 @@ def components(links: DataFrame, max_passes: int = 60) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Links each node's larger neighbours to the smallest node around it."""
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
+    """Links each node's larger neighbours to the smallest node around it; there are
+    at most ``count`` edges."""
     lowest = (
         edges.select(F.col("high").alias("node"), "low")
         .groupBy("node")
@@ -48,14 +49,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # A node without smaller neighbours is its own root: its edges stay.
     return (
         edges.withColumnRenamed("low", "node")
-        .join(lowest, "node", "left")
+        .join(to_join(lowest, count), "node", "left")
         .select(F.coalesce("root", "node").alias("low"), "high")
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Links each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("root"))
-    moved = edges.join(lowest, "high").where("low <> root").select(F.col("root").alias("low"), F.col("low").alias("high"))
+    moved = edges.join(to_join(lowest, count), "high").where("low <> root").select(F.col("root").alias("low"), F.col("low").alias("high"))
     return moved.unionByName(lowest.select(F.col("root").alias("low"), "high")).distinct()

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitflow.llm.common import spare_name, stored
+from orbitflow.llm.common import spare_name, stored, to_join
 from orbitflow.llm.components import components
 from orbitflow.llm.units import comparison_units, dealt_out, in_units, joining_links
 
@@ -95,7 +95,7 @@ def _fingerprint_groups(distinct: DataFrame, radius: int) -> DataFrame:
     links = dealt_out(comparison_units(rows, "bucket", "fingerprint")).mapInArrow(
         lambda batches: _close_links(batches, radius), "a long, b long"
     )
-    groups = components(links)
+    groups = to_join(components(links), distinct.count())
     return distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         *distinct.columns, F.coalesce("component_id", "fingerprint").alias("group")
     )
@@ -112,10 +112,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
     prints = stored(fingerprints(docs, words), "fingerprints")
     # Copies share a fingerprint: only distinct ones are compared.
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    count = distinct.count()
     named = _fingerprint_groups(distinct, radius)
     firsts = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    ids = stored(named.join(firsts, "group").select("fingerprint", "component_id"), "fingerprint-components")
-    return prints.join(ids, "fingerprint").select(
+    ids = stored(named.join(to_join(firsts, count), "group").select("fingerprint", "component_id"), "fingerprint-components")
+    return prints.join(to_join(ids, count), "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -130,13 +131,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> Da
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
     prints = stored(fingerprints(docs, words, digest=True), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "distinct-fingerprints")
+    count = distinct.count()
     named = stored(_fingerprint_groups(distinct, radius), "fingerprint-groups")
     firsts = named.groupBy("group").agg(F.min("first").alias("first"))
-    firsts = stored(named.select("fingerprint", "group").join(firsts, "group").select("fingerprint", "first"), "first-rows")
-    rows = prints.join(firsts, "fingerprint").groupBy("doc_id", "digest")
+    firsts = stored(named.select("fingerprint", "group").join(to_join(firsts, count), "group").select("fingerprint", "first"), "first-rows")
+    rows = prints.join(to_join(firsts, count), "fingerprint").groupBy("doc_id", "digest")
     rows = rows.agg(F.max(key == F.col("first")).alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1")
     names = {c: spare_name(docs.columns, f"other_{c}") for c in ("doc_id", "digest")}
     other = stored(rows.withColumnsRenamed(names), "other-rows")
+    other = to_join(other, other.count())
     same = F.col("doc_id").cast("long").eqNullSafe(F.col(names["doc_id"])) & (_digest() == F.col(names["digest"]))
     # Only repeated rows, rare or absent, need to be brought together.
     repeated = docs.join(other.where("kept"), same).dropDuplicates([*names.values()]).select(*[F.col(f"`{c}`") for c in docs.columns])

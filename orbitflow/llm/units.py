@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitflow.llm.common import sorted_groups
+from orbitflow.llm.common import sorted_groups, stored, to_join
 
 BLOCK = 512
 
@@ -28,7 +28,7 @@ def comparison_units(rows: DataFrame, bucket: str, member: str, block: int = BLO
     and ``side``: rows on side 0 are compared with those on side 1, or in a
     unit without sides (-1) all with each other.
     """
-    sizes = rows.groupBy(bucket).agg(F.count("*").alias("members")).where("members > 1")
+    sizes = stored(rows.groupBy(bucket).agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
     blocks = F.ceil(F.col("members") / block).cast("int")
     own = F.pmod(F.xxhash64(F.col(member), F.lit(5)), blocks).cast("int")
     meet = F.transform(
@@ -39,7 +39,7 @@ def comparison_units(rows: DataFrame, bucket: str, member: str, block: int = BLO
         ),
     )
     return (
-        rows.join(sizes, bucket)
+        rows.join(to_join(sizes, sizes.count()), bucket)
         .withColumns({"blocks": blocks, "own": own})
         .select(*rows.columns, F.inline(meet))
     )

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orbitflow.llm import binary_codes, components, mixing, packing, quality, scoring, simhash, token_files, tool_calls, top_scores, toxicity
+from orbitflow.llm import binary_codes, common, components, mixing, packing, quality, scoring, simhash, token_files, tool_calls, top_scores, toxicity
 from orbitflow.llm.tokens import default_tokenizer
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, copy int, stats string"
@@ -266,3 +266,14 @@ def test_tool_calls_whose_identifiers_start_anew_all_stay(spark):
         (None, "again", None, "answered again"), ("e", None, None, alone), (None, "E", None, alone), (None, "F", None, alone),
     }
     assert len(rows) == 8
+
+
+def test_large_tables_of_near_duplicates_are_not_sent_to_every_task(spark, monkeypatch):
+    docs = documents(spark)
+    found = [sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect())]
+    monkeypatch.setattr(common, "SENT_ROWS", 1)
+    for job in (simhash.drop_near_duplicates, simhash.near_duplicates):
+        rows = job(docs)
+        found.append(sorted(r.doc_id for r in rows.collect()))
+        assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert found[0] == found[1] and found[2] == list(range(len(TEXTS)))
