@@ -50,7 +50,9 @@ def channel_dropouts(words_by_minute: DataFrame) -> DataFrame:
     board's live minutes, those with a hit, are numbered; a channel's silence is a
     gap in the numbers of its own minutes, also before its first and after its last.
     Hits are counted per minute first, so the windows see one row per minute."""
-    counts = words_by_minute.groupBy("FPGA", "TDC_CHANNEL", "minute").agg(F.count(F.lit(1)).alias("n"))
+    # The joins below ask for these keys. Asking here keeps all their inputs alike, so
+    # that Spark counts the hits once.
+    counts = words_by_minute.where("FPGA IS NOT NULL AND minute IS NOT NULL").groupBy("FPGA", "TDC_CHANNEL", "minute").agg(F.count(F.lit(1)).alias("n"))
     by_board = Window.partitionBy("FPGA").orderBy("minute")
     boards = (
         counts.groupBy("FPGA", "minute").agg(F.sum("n").alias("board_n"))

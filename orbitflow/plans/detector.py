@@ -201,9 +201,11 @@ def channel_dropouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's longest silence while its board kept sending, to find
     channels that died or dropped out during data taking."""
     from orbitflow.functions.words import hit_columns
+    from orbitflow.operators.decode import message_words as decode
 
-    words = detector_words(spark, tables_dir, keep=("timestamp",)).where(F.col("word") != 0)
-    return health.channel_dropouts(words.select(F.date_trunc("minute", "timestamp").alias("minute"), *hit_columns("word")))
+    records = detector_records(spark, tables_dir, ("timestamp", "value")).withColumn("minute", F.date_trunc("minute", "timestamp"))
+    words = decode(records, keep=("minute",)).where(F.col("word") != 0)
+    return health.channel_dropouts(words.select("minute", *hit_columns("word")))
 
 
 def monitor_settings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import numpy as np
 
 from orbitflow.functions.layout import HIT_LAYOUT
 from orbitflow.operators.health import channel_dropouts, link_clock_drift
+from orbitflow.plans import detector
+from tests.conftest import tables_dir
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -55,3 +57,10 @@ def test_silences_at_both_ends_and_ties(spark):
         3: (2, 5, naive(1), 10),
         4: (2, 2, naive(0), 3),
     }
+
+
+def test_silences_take_one_look_at_the_messages(spark):
+    found = detector.channel_dropouts(spark, tables_dir("sf0.001"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("Scan parquet") == 1
