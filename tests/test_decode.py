@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orbitflow.functions.layout import HIT_FIELDS
 from orbitflow.functions.words import hit_columns, pack_word
 from orbitflow.operators.decode import message_words, payload_status, unpack_hits
+from orbitflow.operators.trigger import trigger_hits
 from orbitflow.sources.run_files import file_records, partial_files
 
 # Bytes in wire order and the decoded word and fields.
@@ -80,3 +81,11 @@ def test_records_of_whole_and_partial_files(spark):
     assert [(r["path"], r["record_index"]) for r in records] == [("a", 0), ("a", 1), ("a", 2)]
     assert records[1]["value"] == (bytes(range(256)) * 12)[1024:2048]
     assert [r["path"] for r in partial_files(files).collect()] == ["b"]
+
+
+def test_filters_do_not_read_the_bytes_again(spark):
+    records = spark.createDataFrame([], "partition int, offset long, value binary")
+    words = message_words(records).where("word <> 0")
+    triggers = trigger_hits(unpack_hits(records))
+    for found in (words, triggers):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("conv(") == 1
