@@ -30,14 +30,8 @@ from orbitflow.llm.word_bits import WordCode, WordMixer, contexts
 
 # The most frequent words have codes, which go to every task; the others are joined.
 COMMON_WORDS = 200_000
-# The least share of the distinct words that the spelling's mixing weights are
-# learned from, and about how many of these words a task takes.
-LEARNING_SHARE = 1 / 16
-LEARNING_WORDS = 20_000
-# One in so many texts teaches the mixing weights of word codes, and about how many
-# tokens of these texts a task takes.
-LEARNING_TEXTS = 16
-LEARNING_TOKENS = 500_000
+# About how many distinct words a task learns the spelling's mixing weights from.
+LEARNING_WORDS = 100_000
 # About how many tokens a task counts before it passes its tables on. They have a
 # fixed size, so short tasks would shuffle more than they read.
 COUNTED_TOKENS = 5_000_000
@@ -87,42 +81,46 @@ def count_words(docs: DataFrame) -> DataFrame:
 def fit_spelling(words: DataFrame, known: int) -> Mixer:
     """The spelling model of all ``known`` words that were learned, each word
     counting once. Its tables have a fixed size; tasks fill them in parallel.
-    Mixing weights are the mean of those that groups of words lead to."""
-    learned = words.where("count > 0 AND length(word) > 0")
-    share = max(LEARNING_SHARE, min(0.25, LEARNING_WORDS / max(1, known)))
-    aside = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))
-    groups = learned.where(aside).select("word").repartition(max(1, round(share * known / LEARNING_WORDS)), "word").sortWithinPartitions("word")
+    Mixing weights are the mean of those that groups of words lead to; every word
+    is in a group, and is predicted there without its own counts."""
+    learned = words.where("count > 0 AND length(word) > 0").select("word")
+    number = max(1, round(known / LEARNING_WORDS))
+    groups = learned.repartition(number, "word").sortWithinPartitions("word")
+    passes = min(5, max(1, LEARNING_WORDS * number // max(1, known)))
     tasks = max(16, known // 500_000)
     mixer = Mixer()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, followed = empty_counts(), empty_followed()
+        counts = empty_counts()
         for batch in small_batches(batches):
-            made = decisions(batch.column(0).to_pylist())
-            add_counts(counts, made)
-            if mixer.odds is not None:
-                mixer.add_followed(followed, made)
-        for part, values in enumerate([*np.array_split(counts.ravel(), PARTS), followed.ravel()]):
+            add_counts(counts, decisions(batch.column(0).to_pylist()))
+        for part, values in enumerate(np.array_split(counts.ravel(), PARTS)):
             if values.any():
                 yield array_row(part, values)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [word for batch in batches for word in batch.column(0).to_pylist()]
         if found:
-            mixer.learn(found)
+            mixer.learn(found, passes=passes)
             yield pa.RecordBatch.from_arrays([pa.array([len(found)]), pa.array([mixer.weights.ravel()], pa.list_(pa.float64()))], ["words", "weights"])
 
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        followed = empty_followed()
+        for batch in small_batches(batches):
+            mixer.add_followed(followed, decisions(batch.column(0).to_pylist()))
+        yield array_row(0, followed.ravel())
+
     def whole(sums: dict[int, np.ndarray]) -> np.ndarray:
         parts = np.array_split(empty_counts().ravel(), PARTS)
         return np.concatenate([sums.get(k, part) for k, part in enumerate(parts)]).reshape(empty_counts().shape)
 
-    counts = whole(array_sums(learned.where(~aside).select("word").coalesce(tasks).mapInArrow(fill, ARRAYS)))
-    mixer.settle(counts)
+    counts = whole(array_sums(learned.coalesce(tasks).mapInArrow(fill, ARRAYS)))
+    mixer.settle(counts, learning=True)
     if rows := sorted(groups.mapInArrow(learn, "words long, weights array<double>").collect()):
         mixer.weights = np.average([r.weights for r in rows], axis=0, weights=[r.words for r in rows]).reshape(mixer.weights.shape)
-    sums = array_sums(groups.coalesce(tasks).mapInArrow(fill, ARRAYS))
-    mixer.followed = sums.get(PARTS, empty_followed().ravel()).reshape(empty_followed().shape)
-    mixer.settle(counts + whole(sums))
+    sums = array_sums(learned.coalesce(tasks).mapInArrow(follow, ARRAYS))
+    mixer.followed = sums.get(0, empty_followed().ravel()).reshape(empty_followed().shape)
+    mixer.settle(counts)
     return mixer
 
 
@@ -135,10 +133,9 @@ def as_ids(texts: list[list[bytes]], names: dict[bytes, int]) -> tuple[np.ndarra
 
 def fit_words(texts: DataFrame, common: list[bytes], code: WordCode, tokens_learned: int) -> WordMixer:
     """The model of coded words in the column ``text``. Tasks fill its tables in
-    parallel. How well all other texts predict one in ``LEARNING_TEXTS`` sets the
-    mixing weights. Copies of such a text count once there, so that no text fills
-    a task."""
-    aside = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(LEARNING_TEXTS)) == 0
+    parallel. All texts then set the mixing weights: each word is predicted from
+    all counts but its own."""
+    tasks = max(16, tokens_learned // COUNTED_TOKENS)
     mixer = WordMixer(code)
 
     def numbered(batch: pa.RecordBatch, names: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -157,22 +154,18 @@ def fit_words(texts: DataFrame, common: list[bytes], code: WordCode, tokens_lear
         followed, names, seen = word_bits.empty_followed(), {word: k for k, word in enumerate(common)}, 0
         for batch in small_batches(batches, TEXTS):
             ids, known = numbered(batch, names)
-            own = word_bits.empty_counts()
-            word_bits.add_counts(own, code, ids, known)
-            mixer.settle(counts - own)
             mixer.learn(followed, ids, known)
             seen += len(ids)
         if seen:
             sums = np.concatenate([[seen], seen * mixer.weights.ravel(), followed.ravel()])
             yield pa.RecordBatch.from_arrays([pa.array([sums], pa.list_(pa.float64()))], ["sums"])
 
-    sums = array_sums(texts.coalesce(max(16, tokens_learned // COUNTED_TOKENS)).mapInArrow(fill, ARRAYS))
+    sums = array_sums(texts.coalesce(tasks).mapInArrow(fill, ARRAYS))
     empty = word_bits.empty_counts()
     parts = [sums.get(k, part) for k, part in enumerate(np.array_split(empty.ravel(), PARTS))]
     counts = np.concatenate(parts).astype(np.float32).reshape(empty.shape)
-    groups = max(1, round(tokens_learned / LEARNING_TEXTS / LEARNING_TOKENS))
-    different = texts.where(aside).distinct().repartition(groups, "text").sortWithinPartitions("text")
-    places = different.mapInArrow(learn, "sums array<double>").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
+    mixer.settle(counts, learning=True)
+    places = texts.coalesce(tasks).mapInArrow(learn, "sums array<double>").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
     if learned := [row.sum for row in places.orderBy("pos").collect()]:
         seen, weights, followed = np.split(np.array(learned), [1, 1 + mixer.weights.size])
         mixer.weights = (weights / seen).reshape(mixer.weights.shape).astype(np.float32)

@@ -64,21 +64,34 @@ def add_counts(counts: np.ndarray, made: Decisions) -> None:
         np.add.at(counts[k], 2 * slots + made.bit, 1)
 
 
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    odds = np.log((ones + 0.3) / (zeros + 0.3))
+    return np.where((zeros + ones > 0) & (odds == 0), 1e-9, odds).astype(np.float32)
+
+
 @dataclass
 class Mixer:
     weights: np.ndarray = field(default_factory=lambda: np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS)))
     followed: np.ndarray | None = None
     odds: np.ndarray | None = None
+    learning: bool = False
 
-    def settle(self, counts: np.ndarray) -> None:
+    def settle(self, counts: np.ndarray, learning: bool = False) -> None:
         """Turns counts into log odds, which are zero only where a context was
-        never seen."""
+        never seen. For ``learning`` from the counted words, each slot has odds for a
+        zero and for a one, without that decision itself."""
+        self.learning = learning
         zeros, ones = counts[:, ::2], counts[:, 1::2]
-        odds = np.log((ones + 0.3) / (zeros + 0.3))
-        self.odds = np.where((zeros + ones > 0) & (odds == 0), 1e-9, odds).astype(np.float32)
+        if not learning:
+            self.odds = _log_odds(zeros, ones)
+            return
+        self.odds = np.empty(counts.shape, np.float32)
+        self.odds[:, ::2] = _log_odds(np.maximum(zeros - 1, 0), ones)
+        self.odds[:, 1::2] = _log_odds(zeros, np.maximum(ones - 1, 0))
 
     def _votes(self, made: Decisions) -> tuple[np.ndarray, np.ndarray]:
-        votes = np.array([odds.take(slots) for odds, slots in zip(self.odds, made.slots, strict=True)])
+        places = 2 * made.slots + made.bit if self.learning else made.slots
+        votes = np.array([odds.take(place) for odds, place in zip(self.odds, places, strict=True)])
         return votes, np.count_nonzero(votes, axis=0)
 
     def _mixed(self, votes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -97,7 +110,7 @@ class Mixer:
         return (ones + 8 * plain) / (zeros + ones + 8), cell
 
     def learn(self, words: list[bytes], chunk: int = 200, rate: float = 1.0, passes: int = 5) -> None:
-        """Learns weights from words that the odds don't come from."""
+        """Learns weights, chunk by chunk."""
         parts = [decisions(words[at : at + chunk]) for at in range(0, len(words), chunk)]
         for number in range(passes):
             for made in parts:

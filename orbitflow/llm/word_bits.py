@@ -154,20 +154,28 @@ class WordMixer:
     odds: np.ndarray | None = None
     weights: np.ndarray = field(default_factory=lambda: np.full((DEPTHS, PREDICTORS), 0.25, np.float32))
     shifts: np.ndarray = field(default_factory=lambda: np.zeros((DEPTHS, STEPS), np.float32))
-
-    def settle(self, counts: np.ndarray) -> None:
-        """Turns counts into log odds."""
-        self.odds = np.log((counts[:, 1::2] + np.float32(0.3)) / (counts[:, ::2] + np.float32(0.3))).astype(np.float32)
+    learning: bool = False
+
+    def settle(self, counts: np.ndarray, learning: bool = False) -> None:
+        """Turns counts into log odds. For ``learning`` from the counted texts, each
+        slot has odds for a zero and for a one, without that decision itself."""
+        self.learning = learning
+        zeros, ones = counts[:, ::2] + np.float32(0.3), counts[:, 1::2] + np.float32(0.3)
+        if not learning:
+            self.odds = np.log(ones / zeros).astype(np.float32)
+            return
+        self.odds = np.empty(counts.shape, np.float32)
+        self.odds[:, ::2] = np.log(ones / np.maximum(zeros - 1, 0.3))
+        self.odds[:, 1::2] = np.log(np.maximum(ones - 1, 0.3) / zeros)
 
     def _mixed(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
         votes = np.empty(level.slots.shape, np.float32)
         for vote, odds, slots in zip(votes, self.odds, level.slots, strict=True):
-            odds.take(slots, out=vote, mode="clip")
+            odds.take(2 * slots + level.bit if self.learning else slots, out=vote, mode="clip")
         return votes, np.clip(self.weights[level.depth] @ votes, -12, 12)
 
     def learn(self, followed: np.ndarray, ids: np.ndarray, known: np.ndarray, rate: float = 0.3, words: int = 5000) -> None:
-        """Learns weights from texts that the odds don't come from, and adds what
-        followed each mixed prediction to ``followed``."""
+        """Learns weights, and adds what followed each mixed prediction to ``followed``."""
         for part in chunks(ids, known, words):
             for level in levels(self.code, *part):
                 votes, mixed = self._mixed(level)

@@ -81,3 +81,23 @@ def test_word_order_matters(spark):
     ordered, mixed = (rows[k] for k in held_out)
     assert ordered.base_score == pytest.approx(mixed.base_score)
     assert ordered.score > mixed.score + 3 and ordered.score > ordered.base_score
+
+
+def test_every_text_sets_the_mixing_weights(spark):
+    common, code = [b"", b"a", b"b"], word_bits.WordCode([50, 50, 50, 51])
+    for text in ("a b c", "b b a", "c a"):
+        mixer = scoring.fit_words(spark.createDataFrame([(text,)] * 50, "text string"), common, code, 200)
+        assert (mixer.weights != 0.25).any() and mixer.shifts.any()
+
+
+def test_learning_leaves_a_decision_out_of_its_own_odds():
+    code = word_bits.WordCode([3, 1])
+    ids = np.array([0, 0, 0, 1])
+    known, counts, mixer = word_bits.contexts(ids, np.ones(4, np.int64)), word_bits.empty_counts(), word_bits.WordMixer(code)
+    word_bits.add_counts(counts, code, ids, known)
+    mixer.settle(counts, learning=True)
+    (level,) = word_bits.levels(code, ids, known)
+    votes, _ = mixer._mixed(level)
+    ones = int(level.bit.sum())
+    others = [(ones - b + 0.3) / (4 - ones - (1 - b) + 0.3) for b in level.bit]
+    assert votes[0] == pytest.approx(np.log(others), rel=1e-4)
