@@ -8,8 +8,6 @@ import numpy as np
 
 from orbitflow.functions.layout import HIT_LAYOUT
 from orbitflow.operators.health import channel_dropouts, link_clock_drift
-from orbitflow.plans import detector
-from tests.conftest import tables_dir
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -59,8 +57,11 @@ def test_silences_at_both_ends_and_ties(spark):
     }
 
 
-def test_silences_take_one_look_at_the_messages(spark):
-    found = detector.channel_dropouts(spark, tables_dir("sf0.001"))
+def test_silences_take_one_look_at_the_hits(spark, scratch):
+    schema = "minute timestamp, FPGA long, TDC_CHANNEL long"
+    spark.createDataFrame([(START, 1, 1), (START, 1, 2)], schema).write.parquet(f"{scratch}/hits")
+    found = channel_dropouts(spark.read.parquet(f"{scratch}/hits"))
+    assert found.count() == 2
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[0].count("Scan parquet") == 1
