@@ -8,6 +8,7 @@ import numpy as np
 
 from orbitflow.functions.layout import HIT_LAYOUT
 from orbitflow.operators.health import channel_dropouts, link_clock_drift
+from orbitflow.plans import detector
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -57,11 +58,11 @@ def test_silences_at_both_ends_and_ties(spark):
     }
 
 
-def test_silences_take_one_look_at_the_hits(spark, scratch):
-    schema = "minute timestamp, FPGA long, TDC_CHANNEL long"
-    spark.createDataFrame([(START, 1, 1), (START, 1, 2)], schema).write.parquet(f"{scratch}/hits")
-    found = channel_dropouts(spark.read.parquet(f"{scratch}/hits"))
-    assert found.count() == 2
+def test_silences_take_one_look_at_the_messages(spark, scratch):
+    schema = "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
+    rows = [("dtr.raw.v1", 0, k, START, 0, b"a", message([k + 1, k + 2])) for k in range(3)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/daq_messages.parquet")
+    found = detector.channel_dropouts(spark, scratch)
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[0].count("Scan parquet") == 1
