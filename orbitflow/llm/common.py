@@ -109,11 +109,20 @@ def array_row(part: int, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def array_sums(rows: DataFrame, tasks: int = 16) -> dict[int, np.ndarray]:
-    """Adds up the arrays of each part; tasks do the adding."""
+    """Adds up the arrays of each part; tasks do the adding, and hold one sum for
+    each of their parts."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "part"):
-            yield array_row(group.column("part")[0].as_py(), sum(np.frombuffer(c.as_py(), np.int64) for c in group.column("counts")))
-
-    summed = rows.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(add, ARRAYS)
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                values = np.frombuffer(counts.as_buffer(), np.int64)
+                if part in sums:
+                    sums[part] += values
+                else:
+                    sums[part] = values.copy()
+        for part, values in sums.items():
+            yield array_row(part, values)
+
+    summed = rows.repartition(tasks, "part").mapInArrow(add, ARRAYS)
     return {row.part: np.frombuffer(row.counts, np.int64) for row in summed.collect()}

@@ -163,7 +163,8 @@ def fit_words(texts: DataFrame, common: list[bytes], code: WordCode, tokens_lear
     sums = array_sums(texts.coalesce(tasks).mapInArrow(fill, ARRAYS))
     empty = word_bits.empty_counts()
     parts = [sums.get(k, part) for k, part in enumerate(np.array_split(empty.ravel(), PARTS))]
-    counts = np.concatenate(parts).astype(np.float32).reshape(empty.shape)
+    counts = np.concatenate(parts, dtype=np.float32, casting="unsafe").reshape(empty.shape)
+    del sums, parts
     mixer.settle(counts, learning=True)
     places = texts.coalesce(tasks).mapInArrow(learn, "sums array<double>").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
     if learned := [row.sum for row in places.orderBy("pos").collect()]:
@@ -221,7 +222,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame
             chance, at = mixer.log_probability(ids, known_before), np.flatnonzero(matters[ids])
             as_other = mixer.log_probability(np.full(len(at), len(names)), known_before[:, at])
             chance[at] = np.logaddexp(chance[at], as_other + spelled[ids[at]])
-            rare = Counter((k, word) for k, text in enumerate(found) for word in text if word not in names)
+            words, without = list(chain.from_iterable(found)), np.flatnonzero(ids == len(names)).tolist()
+            rare = Counter(zip(row[without].tolist(), map(words.__getitem__, without), strict=True))
             rare_row = np.fromiter((k for k, _ in rare), np.int64, len(rare))
             sums = [
                 np.bincount(row, base[ids], len(found)),

@@ -28,7 +28,7 @@ class Decisions:
     word: np.ndarray
     bit: np.ndarray
     node: np.ndarray
-    slots: np.ndarray
+    slots: list[np.ndarray]
 
 
 def decisions(words: list[bytes]) -> Decisions:
@@ -44,10 +44,12 @@ def decisions(words: list[bytes]) -> Decisions:
         before = np.where(place >= back, np.roll(data, back), 0).astype(np.uint64)
         hashed = (hashed + before + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         if back in ORDERS:
-            mixed = (hashed[:, None] ^ (hashed[:, None] >> np.uint64(29))) + node
-            slots.append(((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - SLOT_BITS)).ravel())
+            mixed = (hashed ^ (hashed >> np.uint64(29)))[:, None] + node
+            mixed *= np.uint64(0xBF58476D1CE4E5B9)
+            mixed >>= np.uint64(64 - SLOT_BITS)
+            slots.append(mixed.view(np.int64).ravel())
     bit = (data[:, None] >> shift) & np.uint64(1)
-    return Decisions(len(words), np.repeat(word, 8), bit.ravel().astype(np.int64), node.ravel().astype(np.int64), np.array(slots, np.int64))
+    return Decisions(len(words), np.repeat(word, 8), bit.ravel().astype(np.int64), node.ravel().astype(np.int64), slots)
 
 
 def empty_counts() -> np.ndarray:
@@ -81,18 +83,20 @@ class Mixer:
         never seen. For ``learning`` from the counted words, each slot has odds for a
         zero and for a one, without that decision itself."""
         self.learning = learning
-        zeros, ones = counts[:, ::2], counts[:, 1::2]
-        if not learning:
-            self.odds = _log_odds(zeros, ones)
-            return
-        self.odds = np.empty(counts.shape, np.float32)
-        self.odds[:, ::2] = _log_odds(np.maximum(zeros - 1, 0), ones)
-        self.odds[:, 1::2] = _log_odds(zeros, np.maximum(ones - 1, 0))
+        self.odds = np.empty((len(counts), counts.shape[1] // (1 if learning else 2)), np.float32)
+        for odds, zeros, ones in zip(self.odds, counts[:, ::2], counts[:, 1::2], strict=True):
+            if learning:
+                odds[::2] = _log_odds(np.maximum(zeros - 1, 0), ones)
+                odds[1::2] = _log_odds(zeros, np.maximum(ones - 1, 0))
+            else:
+                odds[:] = _log_odds(zeros, ones)
 
     def _votes(self, made: Decisions) -> tuple[np.ndarray, np.ndarray]:
-        places = 2 * made.slots + made.bit if self.learning else made.slots
-        votes = np.array([odds.take(place) for odds, place in zip(self.odds, places, strict=True)])
-        return votes, np.count_nonzero(votes, axis=0)
+        votes, known = np.empty((len(ORDERS), len(made.bit)), np.float32), np.zeros(len(made.bit), np.int64)
+        for vote, odds, slots in zip(votes, self.odds, made.slots, strict=True):
+            odds.take(2 * slots + made.bit if self.learning else slots, out=vote, mode="clip")
+            known += vote != 0
+        return votes, known
 
     def _mixed(self, votes: np.ndarray, known: np.ndarray) -> np.ndarray:
         mixed = np.zeros(len(known))
@@ -110,10 +114,11 @@ class Mixer:
         return (ones + 8 * plain) / (zeros + ones + 8), cell
 
     def learn(self, words: list[bytes], chunk: int = 200, rate: float = 1.0, passes: int = 5) -> None:
-        """Learns weights, chunk by chunk."""
-        parts = [decisions(words[at : at + chunk]) for at in range(0, len(words), chunk)]
+        """Learns weights, chunk by chunk. The decisions of a word take a hundred
+        times its memory, so each pass makes those of one chunk at a time."""
         for number in range(passes):
-            for made in parts:
+            for at in range(0, len(words), chunk):
+                made = decisions(words[at : at + chunk])
                 votes, known = self._votes(made)
                 mixed = self._mixed(votes, known)
                 error = made.bit - 1 / (1 + np.exp(-mixed))

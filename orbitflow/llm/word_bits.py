@@ -108,22 +108,30 @@ class Level:
     slots: np.ndarray
     bit: np.ndarray
 
+    def places(self) -> np.ndarray:
+        """Where tables with an entry for each bit have these decisions."""
+        return self.slots * np.uint32(2) + self.bit
+
 
 def levels(code: WordCode, ids: np.ndarray, known: np.ndarray) -> Iterator[Level]:
-    """The decisions of words ``ids`` with contexts ``known``, depth by depth."""
-    word, size = np.arange(len(ids)), code.sizes[ids]
+    """The decisions of words ``ids`` with contexts ``known``, depth by depth.
+    Words with long codes come first, so that those that go on are a slice."""
+    size = code.sizes[ids]
+    word = np.argsort(-size.astype(np.int8), kind="stable")
+    ids, known = ids.take(word), known.take(word, axis=1)
+    ended = np.cumsum(np.bincount(size, minlength=len(code.steps) + 1))
     for depth, steps in enumerate(code.steps):
-        goes_on = np.flatnonzero(size > depth)
-        if len(goes_on) < len(ids):
-            word, size, ids, known = word.take(goes_on), size.take(goes_on), ids.take(goes_on), known.take(goes_on, axis=1)
-        if not len(ids):
+        left = len(ids) - ended[depth]
+        if not left:
             return
-        step = steps.take(ids)
+        step = steps.take(ids[:left])
         node = step >> np.uint32(1)
-        slots = np.empty((PREDICTORS, len(ids)), np.int64)
-        slots[0] = node & np.uint32((1 << SLOT_BITS) - 1)
-        slots[1:] = ((known ^ (node * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - SLOT_BITS)
-        yield Level(min(depth, DEPTHS - 1), word, slots, (step & np.uint32(1)).astype(np.int64))
+        slots = np.empty((PREDICTORS, left), np.uint32)
+        np.bitwise_and(node, np.uint32((1 << SLOT_BITS) - 1), out=slots[0])
+        hashed = np.bitwise_xor(known[:, :left], node * np.uint32(0x85EBCA6B), out=slots[1:])
+        hashed *= np.uint32(0xC2B2AE35)
+        hashed >>= np.uint32(32 - SLOT_BITS)
+        yield Level(min(depth, DEPTHS - 1), word[:left], slots, step & np.uint32(1))
 
 
 def chunks(ids: np.ndarray, known: np.ndarray, words: int = CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -144,8 +152,8 @@ def add_counts(counts: np.ndarray, code: WordCode, ids: np.ndarray, known: np.nd
     """Adds what followed each context; a slot has its zero count, then its one."""
     for part in chunks(ids, known):
         for level in levels(code, *part):
-            for count, slots in zip(counts, level.slots, strict=True):
-                np.add.at(count, 2 * slots + level.bit, np.int32(1))
+            for count, places in zip(counts, level.places(), strict=True):
+                np.add.at(count, places.astype(np.intp), np.int32(1))
 
 
 @dataclass
@@ -170,8 +178,8 @@ class WordMixer:
 
     def _mixed(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
         votes = np.empty(level.slots.shape, np.float32)
-        for vote, odds, slots in zip(votes, self.odds, level.slots, strict=True):
-            odds.take(2 * slots + level.bit if self.learning else slots, out=vote, mode="clip")
+        for vote, odds, places in zip(votes, self.odds, level.places() if self.learning else level.slots, strict=True):
+            odds.take(places, out=vote, mode="clip")
         return votes, np.clip(self.weights[level.depth] @ votes, -12, 12)
 
     def learn(self, followed: np.ndarray, ids: np.ndarray, known: np.ndarray, rate: float = 0.3, words: int = 5000) -> None:
@@ -179,9 +187,8 @@ class WordMixer:
         for part in chunks(ids, known, words):
             for level in levels(self.code, *part):
                 votes, mixed = self._mixed(level)
-                for bit in (0, 1):
-                    followed[bit, level.depth] += np.bincount(_step(mixed[level.bit == bit]), minlength=STEPS)
-                error = level.bit - 1 / (1 + np.exp(-mixed))
+                followed[:, level.depth] += np.bincount(_step(mixed) + level.bit * np.int64(STEPS), minlength=2 * STEPS).reshape(2, STEPS)
+                error = level.bit.astype(np.float64) - 1 / (1 + np.exp(-mixed))
                 self.weights[level.depth] += rate * (votes @ error).astype(np.float32) / max(len(error), 50)
 
     def refine(self, followed: np.ndarray) -> None:
@@ -199,7 +206,7 @@ class WordMixer:
             for level in levels(self.code, *part):
                 _, mixed = self._mixed(level)
                 mixed += self.shifts[level.depth].take(_step(mixed))
-                against = np.where(level.bit == 1, -mixed, mixed)
+                against = mixed * (1 - 2 * level.bit.astype(np.float32))
                 found[at * CHUNK + level.word] -= np.log(1 + np.exp(against))
         return found
 

@@ -1,13 +1,14 @@
 """Text scores: the mixed predictions against a plain one, bit by bit."""
 
 import pickle
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from orbitflow.llm import scoring, word_bits
+from orbitflow.llm import scoring, spelling, word_bits
 
 COUNTS = [40, 20, 9, 5, 5, 3, 2, 1]
 
@@ -101,3 +102,16 @@ def test_learning_leaves_a_decision_out_of_its_own_odds():
     ones = int(level.bit.sum())
     others = [(ones - b + 0.3) / (4 - ones - (1 - b) + 0.3) for b in level.bit]
     assert votes[0] == pytest.approx(np.log(others), rel=1e-4)
+
+
+def test_learning_spellings_holds_few_decisions_at_once():
+    words = [b"word%07d" % k for k in range(10_000)]
+    mixer, counts = spelling.Mixer(), spelling.empty_counts()
+    for at in range(0, len(words), 1000):
+        spelling.add_counts(counts, spelling.decisions(words[at : at + 1000]))
+    mixer.settle(counts, learning=True)
+    tracemalloc.start()
+    mixer.learn(words, passes=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10e6 and (mixer.weights != 0.2).any()
