op9_top_scores: compare 64 queries at a time, in doubles where exact

Symptom: most CPU time went into comparing vectors, one query at a time.
Evidence: on 51,282 vectors (the large input, 0.02 GB) 1156 CPU seconds a GB, 735 of them in Python; the comparing stage took 19 task seconds.
Fix: bounds and scores of 64 queries come from one matrix product each. Doubles are used while they hold every sum exactly, 64-bit integers otherwise.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 242 -> 180 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4824 -> 875 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 313 -> 45 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 0.6 GB of input CPU 214 -> 185 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -23,6 +23,8 @@ from orbitflow.llm.vectors import matrix, one_row_each, usable
 SEGMENTS = (4, 16)
 # Vectors and queries that meet in one task at a time.
 BLOCK = 4096
+# Queries that are compared with all vectors of a block at once.
+TOGETHER = 64
 
 RESULT = "query_id long, vec_id long, score long"
 
@@ -42,21 +44,39 @@ def best_matches(
     """For each query the ids and scores of its ``k`` highest inner products
     with other vectors, ties to smaller ids. All values are whole numbers."""
     levels = [(summaries(queries, s), summaries(vectors, s)) for s in SEGMENTS]
-    whole, asked = vectors.astype(np.int64), queries.astype(np.int64)
-    for row, query in enumerate(asked):
-        left = np.flatnonzero(ids != query_ids[row])
-        bound = levels[0][1][left] @ levels[0][0][row]
-        if len(left) > k:
+    # Doubles multiply much faster, and hold sums of whole numbers exactly up to 2 ** 53.
+    largest = np.abs(queries).max() * np.abs(vectors).max() * vectors.shape[1]
+    kind = float if largest < 2**53 else np.int64
+    whole, asked = vectors.astype(kind, copy=False), queries.astype(kind, copy=False)
+    for at in range(0, len(queries), TOGETHER):
+        some = slice(at, at + TOGETHER)
+        left, possible = np.arange(len(ids)), ids != query_ids[some, None]
+        if len(ids) > k:
+            bound = levels[0][0][some] @ levels[0][1].T
+            slack = 1e-9 * (1 + np.abs(bound).max(axis=1))
+            bound[~possible] = -np.inf
             # The scores of the k most promising vectors are a floor for the rest.
-            first = left[np.argpartition(-bound, k - 1)[:k]]
-            floor = (whole[first] @ query).min()
-            slack = 1e-9 * (1 + np.abs(bound).max())
-            left = left[bound >= floor - slack]
+            first = np.argpartition(-bound, k - 1)[:, :k]
+            floor = np.einsum("qd,qkd->qk", asked[some], whole[first]).min(axis=1)
+            enough = (floor - slack)[:, None]
+            possible &= bound >= enough
             for of_queries, of_vectors in levels[1:]:
-                left = left[of_vectors[left] @ of_queries[row] >= floor - slack]
-        scores = whole[left] @ query
-        order = np.lexsort((ids[left], -scores))[:k]
-        yield ids[left][order], scores[order]
+                left, possible = _needed(left, possible)
+                possible &= of_queries[some] @ of_vectors[left].T >= enough
+            left, possible = _needed(left, possible)
+        for scores, may in zip(asked[some] @ whole[left].T, possible, strict=True):
+            found, scores = ids[left[may]], scores[may].astype(np.int64)
+            if len(found) > k:
+                best = scores >= np.partition(scores, -k)[-k]
+                found, scores = found[best], scores[best]
+            order = np.lexsort((found, -scores))[:k]
+            yield found[order], scores[order]
+
+
+def _needed(left: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Only the vectors that are still possible for one of the queries."""
+    needed = possible.any(axis=0)
+    return left[needed], possible[:, needed]
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0) -> DataFrame:

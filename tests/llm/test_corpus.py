@@ -180,6 +180,18 @@ def test_top_scores_match_brute_force(spark):
     assert len(found) == 30 and top_scores.top_scores(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize(("largest", "n"), [(3, 400), (2**27, 400), (3, 4)])
+def test_best_matches_are_exact(largest, n):
+    """With many ties, with scores that doubles can't hold, and with few vectors."""
+    rng = np.random.default_rng(6)
+    vectors, ids = rng.integers(-largest, largest, (n, 12)), rng.permutation(n)
+    asks = np.arange(0, n, 2)
+    found = top_scores.best_matches(vectors[asks].astype(float), ids[asks], vectors.astype(float), ids, 5)
+    for q, (best, scores) in zip(asks, found, strict=True):
+        wanted = sorted((-int(vectors[q] @ vectors[k]), ids[k]) for k in range(n) if k != q)[:5]
+        assert [*zip((-scores).tolist(), best, strict=True)] == wanted
+
+
 def test_text_scores_match_plain_counts(spark):
     docs = documents(spark)
     rows = {r.doc_id: r for r in scoring.score_texts(docs).collect()}
