@@ -78,6 +78,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def evenly(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` in at most ``tasks`` partitions that each join as many of the present
+    ones. ``coalesce`` alone can join two in some tasks and leave one in others."""
+    present = max(1, rows.rdd.getNumPartitions())
+    joined = -(-present // tasks)
+    return rows.coalesce(-(-present // joined))
+
+
 def fit_spelling(words: DataFrame, known: int) -> Mixer:
     """The spelling model of all ``known`` words that were learned, each word
     counting once. Its tables have a fixed size; tasks fill them in parallel.
@@ -114,11 +122,11 @@ def fit_spelling(words: DataFrame, known: int) -> Mixer:
         parts = np.array_split(empty_counts().ravel(), PARTS)
         return np.concatenate([sums.get(k, part) for k, part in enumerate(parts)]).reshape(empty_counts().shape)
 
-    counts = whole(array_sums(learned.coalesce(tasks).mapInArrow(fill, ARRAYS)))
+    counts = whole(array_sums(evenly(learned, tasks).mapInArrow(fill, ARRAYS)))
     mixer.settle(counts, learning=True)
     if rows := sorted(groups.mapInArrow(learn, "words long, weights array<double>").collect()):
         mixer.weights = np.average([r.weights for r in rows], axis=0, weights=[r.words for r in rows]).reshape(mixer.weights.shape)
-    sums = array_sums(learned.coalesce(tasks).mapInArrow(follow, ARRAYS))
+    sums = array_sums(evenly(learned, tasks).mapInArrow(follow, ARRAYS))
     mixer.followed = sums.get(0, empty_followed().ravel()).reshape(empty_followed().shape)
     mixer.settle(counts)
     return mixer
@@ -160,12 +168,13 @@ def fit_words(texts: DataFrame, common: list[bytes], code: WordCode, tokens_lear
             sums = np.concatenate([[seen], seen * mixer.weights.ravel(), followed.ravel()])
             yield pa.RecordBatch.from_arrays([pa.array([sums], pa.list_(pa.float64()))], ["sums"])
 
-    sums = array_sums(texts.coalesce(tasks).mapInArrow(fill, ARRAYS))
+    sums = array_sums(evenly(texts, tasks).mapInArrow(fill, ARRAYS))
     empty = word_bits.empty_counts()
     parts = [sums.get(k, part) for k, part in enumerate(np.array_split(empty.ravel(), PARTS))]
     counts = np.concatenate(parts, dtype=np.float32, casting="unsafe").reshape(empty.shape)
     del sums, parts
     mixer.settle(counts, learning=True)
+    # Which texts a task learns from decides its weights, unlike the counts above.
     places = texts.coalesce(tasks).mapInArrow(learn, "sums array<double>").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
     if learned := [row.sum for row in places.orderBy("pos").collect()]:
         seen, weights, followed = np.split(np.array(learned), [1, 1 + mixer.weights.size])

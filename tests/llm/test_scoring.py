@@ -84,6 +84,13 @@ def test_word_order_matters(spark):
     assert ordered.score > mixed.score + 3 and ordered.score > ordered.base_score
 
 
+def test_tasks_that_fill_tables_get_equal_shares(spark):
+    sizes = lambda rows: [len(x) for x in rows.rdd.glom().collect()]
+    assert sizes(scoring.evenly(spark.range(0, 32, 1, 32), 23)) == [2] * 16
+    assert sizes(scoring.evenly(spark.range(0, 8, 1, 8), 16)) == [1] * 8
+    assert sum(sizes(scoring.evenly(spark.range(0), 16))) == 0
+
+
 def test_every_text_sets_the_mixing_weights(spark):
     common, code = [b"", b"a", b"b"], word_bits.WordCode([50, 50, 50, 51])
     for text in ("a b c", "b b a", "c a"):
